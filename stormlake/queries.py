@@ -15,11 +15,11 @@ from stormlake.functions import cleaning as cl
 from stormlake.functions import technology as tech
 from stormlake.operators.dedup import distinct_with_copies
 from stormlake.operators.geo import filter_bbox, rescale
-from stormlake.plans import audits, marts, silver
+from stormlake.plans import audits, batch, ingest, marts, scoring, silver
 from stormlake.plans.feeds import CDR, FEEDS
 from stormlake.plans.layers import SilverLayer
 from stormlake.session import scratch_path
-from stormlake.sources import cells
+from stormlake.sources import cells, sinks
 from stormlake.sources.tables import read_table
 from stormlake.streaming import events as ev
 from stormlake.streaming import logs, quality, streams
@@ -506,3 +506,31 @@ def search_app_logs(spark: SparkSession, base: str, application: str = "lakehous
 def step_metrics_from_logs(spark: SparkSession, base: str) -> DataFrame:
     """Typed per-run load metrics recovered from the steps' log records."""
     return logs.step_metrics(read_table(spark, base, "app_log_lines"))
+
+
+# ---------------------------------------------------------------- batch runs, exports and scoring
+
+
+def export_daily_partitions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write silver logs as ';'-separated text, one folder per day, and count what reads back."""
+    target = out or scratch_path(spark, "log-export")
+    logs = SilverLayer(spark, base).logs
+    sinks.write_daily(logs, F.to_date("timestamp_log"), target, sep=";")
+    back = sinks.read_daily_csv(spark, target, sep=";")
+    return back.groupBy(F.col("day").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def batch_rebuild(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Nightly rebuild: silver tables, quarantine, silver audit, both marts, the view, gold audits."""
+    return batch.rebuild(spark, base, warehouse or scratch_path(spark, "warehouse"))
+
+
+def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer churn probability from exposure, drops, voice quality, support calls and charges."""
+    layer = SilverLayer(spark, base)
+    return scoring.churn_propensity(layer.cdr, _cr(layer))
+
+
+def raw_to_bronze_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Daily bronze feeds from the raw sources (with a deterministic storm outage), read back per day."""
+    return ingest.raw_to_bronze(spark, base, out or scratch_path(spark, "bronze"))

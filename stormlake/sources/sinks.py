@@ -24,7 +24,7 @@ def write_daily(
     A ``loaded_at`` stamp is added as ``_ingested_at`` when given.
     """
     spark = df.sparkSession
-    out = df.withColumn("day", day).where(F.col("day").isNotNull())
+    out = df.withColumn("_day", day).drop("landing_day").withColumnRenamed("_day", "day").where(F.col("day").isNotNull())
     if loaded_at is not None:
         out = out.withColumn("_ingested_at", F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -53,8 +53,7 @@ def read_feed(
     renames = renames or {}
     by_header: dict[tuple[str, ...], list[str]] = {}
     for f in sorted(files):
-        first = spark.read.text(f).limit(1).collect()
-        header = tuple(first[0][0].split(sep)) if first else ()
+        header = tuple((first_line(spark, f) or "").split(sep))
         by_header.setdefault(header, []).append(f)
     frames = []
     for header, group in by_header.items():
@@ -69,8 +68,9 @@ def read_feed(
             .schema(schema)
             .csv(group)
             .withColumn("src_file", F.col("_metadata.file_path"))
+            .withColumn("_block", F.col("_metadata.file_block_start"))
         )
-        frames.append(raw.select(*[F.col(f"_c{i}").alias(n) for n, i in keep.items()], "src_file"))
+        frames.append(raw.select(*[F.col(f"_c{i}").alias(n) for n, i in keep.items()], "src_file", "_block"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -81,11 +81,27 @@ def read_feed(
     return out
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, read from the driver without scanning the file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def with_source_position(df: DataFrame) -> DataFrame:
-    """Number rows of each file in read order, from 2 (line 1 is the header)."""
-    w = Window.partitionBy("src_file").orderBy("_read_pos")
+    """Number rows of each file in read order, from 2 (line 1 is the header).
+
+    Read order is the split's byte offset in the file, then the row's
+    position within its split.
+    """
+    w = Window.partitionBy("src_file").orderBy("_block", "_read_pos")
     return (
         df.withColumn("_read_pos", F.monotonically_increasing_id())
         .withColumn("src_line", (F.row_number().over(w) + 1).cast("bigint"))
-        .drop("_read_pos")
+        .drop("_read_pos", "_block")
     )
