@@ -101,6 +101,7 @@ def round_half_away(c: Column, places: int = 2) -> Column:
 def _seconds_to_ms(sec: Column, frac: Column) -> Column:
     """Seconds plus a fraction text cut (not rounded) to milliseconds, as decimal(8,3)."""
     ms = F.when(frac == "", F.lit("0")).otherwise(F.substring(F.rpad(frac, 3, "0"), 1, 3))
+    sec = F.when(sec == "", F.lit("0")).otherwise(sec)
     return (sec.try_cast("decimal(8,3)") + ms.try_cast("decimal(8,3)") / 1000).cast("decimal(8,3)")
 
 
@@ -108,12 +109,15 @@ ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::(
 SLASH_STAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?$"
 
 
-def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column, frac: Column) -> Column:
+def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, sec: Column, frac: Column) -> Column:
+    """A timestamp_ntz from text parts (missing time parts are 0), cut to milliseconds; null if invalid."""
+
     def num(x: Column) -> Column:
-        return F.when(x == "", F.lit(0)).otherwise(x.try_cast("int"))
+        return F.coalesce(x.try_cast("int"), F.lit(0))
 
-    secs = F.when(num(s) < 60, _seconds_to_ms(F.when(s == "", F.lit("0")).otherwise(s), frac))
-    return F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"), num(h), num(mi), secs)
+    frac_txt = F.coalesce(frac, F.lit(""))
+    seconds = F.when(num(sec) < 60, _seconds_to_ms(F.coalesce(sec, F.lit("0")), frac_txt))
+    return F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"), num(h), num(mi), seconds)
 
 
 def parse_log_time(c: Column) -> Column:
@@ -121,19 +125,18 @@ def parse_log_time(c: Column) -> Column:
 
     Accepts a full ISO-like date with optional time and fraction (space or 'T'),
     else month-first 'MM/DD/YYYY', else day-first 'DD/MM/YYYY'. A bare year or
-    bare time is not a date and gives null.
+    bare time is not a date and gives null. The text is validated by one
+    pattern per form and split into its parts once.
     """
     t = strip_ws(c)
+    parts = F.split(t, r"[-/ T:.]")
 
-    def iso(i: int) -> Column:
-        return F.regexp_extract(t, ISO_STAMP, i)
-
-    def sl(i: int) -> Column:
-        return F.regexp_extract(t, SLASH_STAMP, i)
+    def p(i: int) -> Column:
+        return F.get(parts, i)
 
-    iso_ts = F.when(t.rlike(ISO_STAMP), _stamp(iso(1), iso(2), iso(3), iso(4), iso(5), iso(6), iso(7)))
-    month_first = _stamp(sl(3), sl(1), sl(2), sl(4), sl(5), sl(6), sl(7))
-    day_first = _stamp(sl(3), sl(2), sl(1), sl(4), sl(5), sl(6), sl(7))
+    iso_ts = F.when(t.rlike(ISO_STAMP), _stamp(p(0), p(1), p(2), p(3), p(4), p(5), p(6)))
+    month_first = _stamp(p(2), p(0), p(1), p(3), p(4), p(5), p(6))
+    day_first = _stamp(p(2), p(1), p(0), p(3), p(4), p(5), p(6))
     slash_ts = F.when(t.rlike(SLASH_STAMP), F.coalesce(month_first, day_first))
     return F.coalesce(iso_ts, slash_ts)
 

@@ -14,6 +14,10 @@ level's result is pinned in the checkpoint folder, so the settled and the
 retried points come from a single evaluation, and the loop stops as soon as
 no point is left.
 
+The finest cell is about twice the mean site spacing, measured over the
+central 90% of the sites in each direction, and each coarser level is eight
+times larger.
+
 The replicated site table is broadcast when its row count is below a
 checked bound; otherwise the join is a shuffle join and adaptive execution
 splits hot cells. The per-point minimum is partially aggregated in the join's
@@ -31,7 +35,9 @@ from stormlake.functions.cleaning import sphere_distance_m
 from stormlake.session import pin
 
 EARTH_RADIUS_M = 6371000.0
-DEFAULT_LEVELS = (0.02, 0.16, 1.28, 10.24)
+DEFAULT_LEVELS = None  # derived from the site density
+LEVEL_FACTOR = 8.0
+COARSEST_CELL_DEG = 20.0
 BROADCAST_SITE_ROWS = 4_000_000
 MARGIN_M = 1.0
 
@@ -81,7 +87,7 @@ def nearest(
     point_lon: str = "longitude",
     site_lat: str = "lat",
     site_lon: str = "lon",
-    levels: tuple[float, ...] = DEFAULT_LEVELS,
+    levels: tuple[float, ...] | None = DEFAULT_LEVELS,
     broadcast_rows: int = BROADCAST_SITE_ROWS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -100,9 +106,17 @@ def nearest(
     st = sites.select(*site_key, F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon")).where(
         F.col("_slat").isNotNull() & F.col("_slon").isNotNull()
     )
-    site_rows = st.count()
+    # extent of the central 90% of sites, so a few stray positions do not coarsen the grid
+    ext = st.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_slat", 0.05).alias("a"), F.percentile_approx("_slat", 0.95).alias("b"),
+        F.percentile_approx("_slon", 0.05).alias("c"), F.percentile_approx("_slon", 0.95).alias("d"),
+    ).first()
+    site_rows = ext.n
     if site_rows == 0:
         raise ValueError("nearest: no located sites")
+    if levels is None:
+        levels = grid_levels(int(site_rows * 0.81), (ext.b - ext.a) * (ext.d - ext.c))
 
     settled: list[DataFrame] = []
     remaining = pts
@@ -148,6 +162,16 @@ def nearest(
     )
 
 
+def grid_levels(sites: int, area_deg2: float) -> tuple[float, ...]:
+    """Cell sizes from fine to coarse; the finest is about twice the mean site spacing."""
+    spacing = math.sqrt(max(area_deg2, 1e-8) / sites)
+    g = min(max(2.0 * spacing, 1e-4), COARSEST_CELL_DEG)
+    out = [g]
+    while out[-1] < COARSEST_CELL_DEG:
+        out.append(out[-1] * LEVEL_FACTOR)
+    return tuple(out)
+
+
 def nearest_brute_force(points: DataFrame, sites: DataFrame, point_id: str, site_key: list[str], **cols) -> DataFrame:
     """Reference answer pairing every point with every site; for tests on small inputs."""
     return nearest(points, sites, point_id, site_key, levels=(), **cols)

@@ -31,6 +31,7 @@ class FeedSpec:
     raw_columns: tuple[str, ...]  # the feed's own cells, kept as text in quarantine
     checks: tuple[Check, ...]
     passthrough: dict[str, str] = field(default_factory=dict)  # silver name -> raw text column
+    times: dict[str, str] = field(default_factory=dict)  # silver name -> raw time text parsed without a loss check
 
 
 def _numeric(names: list[tuple[str, str, str]]) -> tuple[Check, ...]:
@@ -95,6 +96,7 @@ NETWORK_LOGS = FeedSpec(
         "log_time": "log_time",
         "phone_number": "phone_number",
     },
+    times={"timestamp_log": "log_time"},
 )
 
 CALL_TESTS = FeedSpec(
@@ -182,6 +184,8 @@ def clean_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     for silver, rawc in spec.passthrough.items():
         if silver not in typed:
             typed[f"_txt_{silver}"] = F.col(rawc)
+    for silver, rawc in spec.times.items():
+        typed[silver] = cl.parse_log_time(F.col(rawc))
     cells = raw.select(
         *[F.col(c).alias(f"raw_{c}") for c in spec.raw_columns],
         "src_file",

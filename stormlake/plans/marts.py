@@ -117,46 +117,44 @@ def activity_dates(calls: DataFrame, logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- guards
 
 
-def input_guards(cdr: DataFrame, logs: DataFrame, calls: DataFrame, towers: DataFrame) -> DataFrame:
-    """Pre-build checks of both marts; one small aggregate per input table."""
-    spark = cdr.sparkSession
-    rows = []
-    t = towers.agg(
-        F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"),
-        F.count("lat").alias("lat"),
-        F.count("lon").alias("lon"),
-        F.count("cell").alias("cell"),
-    ).first()
-    c = cdr.agg(F.count(F.lit(1)).alias("n"), F.count("phone_number").alias("p"), F.count("churn").alias("ch")).first()
-    lg = logs.agg(
-        F.count("latitude").alias("lat"), F.count("longitude").alias("lon"),
-        F.count("timestamp_log").alias("ts"), F.count("phone_number").alias("p"),
-    ).first()
-    ct = calls.agg(F.count("date_of_test").alias("d"), F.count("phone_number").alias("p")).first()
-    rows.append(("towers_located", t.located))
-    rows.append(("customers_present", c.n))
-    rows += [
-        ("silver_network_logs.latitude_not_all_null", lg.lat),
-        ("silver_network_logs.longitude_not_all_null", lg.lon),
-        ("silver_network_logs.timestamp_log_not_all_null", lg.ts),
-        ("silver_network_logs.phone_number_not_all_null", lg.p),
-        ("silver_towers.lat_not_all_null", t.lat),
-        ("silver_towers.lon_not_all_null", t.lon),
-        ("silver_towers.cell_not_all_null", t.cell),
-        ("silver_cdr.phone_number_not_all_null", c.p),
-        ("silver_cdr.churn_not_all_null", c.ch),
-        ("silver_call_tests.date_of_test_not_all_null", ct.d),
-        ("silver_call_tests.phone_number_not_all_null", ct.p),
-    ]
-    schema = "check string, value bigint, severity string, passed boolean"
-    # a fact table that is empty is not a guard failure
-    facts_empty = {"silver_network_logs": logs.isEmpty(), "silver_call_tests": calls.isEmpty()}
-    out = []
-    for name, value in rows:
-        table = name.split(".")[0]
-        passed = int(value or 0) > 0 or facts_empty.get(table, False)
-        out.append((name, int(value or 0), "error", bool(passed)))
-    return spark.createDataFrame(out, schema)
+def input_guards(
+    cdr: DataFrame | None, logs: DataFrame | None, calls: DataFrame | None, towers: DataFrame | None
+) -> DataFrame:
+    """Pre-build checks of the marts over the given inputs; one small aggregate per table.
+
+    A mart passes only the tables it reads, so building one mart never
+    builds the other's inputs.
+    """
+    spark = next(df for df in (cdr, logs, calls, towers) if df is not None).sparkSession
+    rows: list[tuple[str, int]] = []
+    empty_facts: set[str] = set()
+    if towers is not None:
+        t = towers.agg(
+            F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"),
+            F.count("lat").alias("lat"), F.count("lon").alias("lon"), F.count("cell").alias("cell"),
+        ).first()
+        rows += [("towers_located", t.located), ("silver_towers.lat_not_all_null", t.lat),
+                 ("silver_towers.lon_not_all_null", t.lon), ("silver_towers.cell_not_all_null", t.cell)]
+    if cdr is not None:
+        c = cdr.agg(F.count(F.lit(1)).alias("n"), F.count("phone_number").alias("p"), F.count("churn").alias("ch")).first()
+        rows += [("customers_present", c.n), ("silver_cdr.phone_number_not_all_null", c.p), ("silver_cdr.churn_not_all_null", c.ch)]
+    if logs is not None:
+        lg = logs.agg(
+            F.count(F.lit(1)).alias("n"), F.count("latitude").alias("lat"), F.count("longitude").alias("lon"),
+            F.count("timestamp_log").alias("ts"), F.count("phone_number").alias("p"),
+        ).first()
+        if lg.n == 0:
+            empty_facts.add("silver_network_logs")
+        rows += [("silver_network_logs.latitude_not_all_null", lg.lat), ("silver_network_logs.longitude_not_all_null", lg.lon),
+                 ("silver_network_logs.timestamp_log_not_all_null", lg.ts), ("silver_network_logs.phone_number_not_all_null", lg.p)]
+    if calls is not None:
+        ct = calls.agg(F.count(F.lit(1)).alias("n"), F.count("date_of_test").alias("d"), F.count("phone_number").alias("p")).first()
+        if ct.n == 0:
+            empty_facts.add("silver_call_tests")
+        rows += [("silver_call_tests.date_of_test_not_all_null", ct.d), ("silver_call_tests.phone_number_not_all_null", ct.p)]
+    # an empty fact table is not a guard failure
+    out = [(name, int(v or 0), "error", int(v or 0) > 0 or name.split(".")[0] in empty_facts) for name, v in rows]
+    return spark.createDataFrame(out, "check string, value bigint, severity string, passed boolean")
 
 
 def enforce_guards(guards: DataFrame, names: tuple[str, ...] | None = None) -> None:

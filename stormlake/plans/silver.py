@@ -51,7 +51,17 @@ def enforce_loss_limit(report: DataFrame) -> None:
 
 
 def feed_cells(spark: SparkSession, base: str, spec: FeedSpec) -> DataFrame:
-    return clean_cells(read_table(spark, base, spec.table), spec)
+    """Parsed cells of a landed feed.
+
+    Parsing is CPU-bound; a scan that yields fewer splits than the cluster has
+    cores (one small file) is spread round-robin first, and a large scan is
+    parsed where it is read.
+    """
+    raw = read_table(spark, base, spec.table)
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
+    return clean_cells(raw, spec)
 
 
 def accepted(cells: DataFrame, spec: FeedSpec, check: bool = True) -> DataFrame:
@@ -90,9 +100,7 @@ LOG_COLUMNS = [
 def silver_logs_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
     good = accepted(cells, NETWORK_LOGS, check)
     located = good.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    timed = located.withColumn("timestamp_log", cl.parse_log_time(F.col("log_time"))).where(
-        F.col("timestamp_log").isNotNull()
-    )
+    timed = located.where(F.col("timestamp_log").isNotNull())
     cls = tech.classify(F.col("network_type"), "log")
     typed = timed.withColumns(tech.one_hot(cls, tech.LOG_LABELS, "nt_ohe_")).withColumns(
         {

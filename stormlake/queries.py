@@ -183,12 +183,12 @@ def activity_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _nq(layer: SilverLayer, keep_tower_id: bool = False, facts: DataFrame | None = None) -> DataFrame:
-    guards = marts.input_guards(layer.cdr, layer.logs, layer.calls, layer.towers)
+    guards = marts.input_guards(None, layer.logs, layer.calls, layer.towers)
     return marts.network_quality_daily(layer.logs, layer.towers, layer.calls, guards, keep_tower_id, facts)
 
 
 def _cr(layer: SilverLayer) -> DataFrame:
-    guards = marts.input_guards(layer.cdr, layer.logs, layer.calls, layer.towers)
+    guards = marts.input_guards(layer.cdr, layer.logs, layer.calls, None)
     return marts.churn_risk_daily(layer.cdr, layer.calls, layer.logs, guards)
 
 
