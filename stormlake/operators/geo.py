@@ -173,7 +173,7 @@ def grid_levels(sites: int, area_deg2: float) -> tuple[float, ...]:
 
 
 def nearest_brute_force(points: DataFrame, sites: DataFrame, point_id: str, site_key: list[str], **cols) -> DataFrame:
-    """Reference answer pairing every point with every site; for tests on small inputs."""
+    """Exact answer by pairing every point with every site; for checks on small inputs."""
     return nearest(points, sites, point_id, site_key, levels=(), **cols)
 
 

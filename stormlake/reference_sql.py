@@ -494,6 +494,67 @@ def step_metrics_sql() -> str:
         FROM app_log_lines WHERE application = 'lakehouse' AND starts_with(line, 'load_done ')"""
 
 
+def tower_outage_ctes() -> dict[str, str]:
+    return {
+        "d": f"SELECT mcc, net, area, cell, unit, {_snapshot_day('snapshot_date')} AS day, status FROM silver_towers",
+        "down": """SELECT *, day - CAST(row_number() OVER (PARTITION BY mcc, net, area, cell, unit ORDER BY day) AS INTEGER) AS island
+            FROM d WHERE day IS NOT NULL AND NOT status""",
+        "spans": """SELECT mcc, net, area, cell, unit, min(day) AS first_down_day, max(day) AS last_down_day,
+                CAST(count(*) AS INTEGER) AS down_days
+            FROM down GROUP BY mcc, net, area, cell, unit, island""",
+    }
+
+
+def tower_outage_spans_sql() -> str:
+    return """
+    SELECT s.*, EXISTS (
+        SELECT 1 FROM d u WHERE u.status AND u.day = s.last_down_day + 1
+          AND u.mcc IS NOT DISTINCT FROM s.mcc AND u.net IS NOT DISTINCT FROM s.net AND u.area IS NOT DISTINCT FROM s.area
+          AND u.cell IS NOT DISTINCT FROM s.cell AND u.unit IS NOT DISTINCT FROM s.unit
+    ) AS repaired
+    FROM spans s"""
+
+
+def extract_cells_cte() -> str:
+    parts = "string_split(line, ',')"
+    names = ("radio", "mcc", "net", "area", "cell", "unit", "lon", "lat", "range_m", "samples", "changeable", "created", "updated", "average_signal")
+    kinds = ("VARCHAR", "INTEGER", "INTEGER", "INTEGER", "BIGINT", "INTEGER", "DOUBLE", "DOUBLE", "INTEGER", "INTEGER", "INTEGER", "BIGINT", "BIGINT", "INTEGER")
+    cols, ok = [], [f"len({parts}) = 14"]
+    for i, (n, k) in enumerate(zip(names, kinds), start=1):
+        cell = f"{parts}[{i}]"
+        if k == "VARCHAR":
+            cols.append(f"{cell} AS {n}")
+            continue
+        pattern = PLAIN if k == "DOUBLE" else "^[+-]?[0-9]+$"
+        value = f"(CASE WHEN regexp_matches({cell}, '{pattern}') THEN TRY_CAST({cell} AS {k}) END)"
+        cols.append(f"{value} AS {n}")
+        ok.append(f"{value} IS NOT NULL")
+    return f"SELECT {', '.join(cols)}, line_no FROM cell_dump WHERE line IS NOT NULL AND coalesce({' AND '.join(ok)}, false)"
+
+
+def technology_token_classes_sql() -> str:
+    ev = ws("network_type")
+    evu = f"upper({ev})"
+    event_cls = (
+        f"CASE WHEN network_type IS NULL OR {ev} = '' THEN 'OTHER' WHEN {evu} IN ('LTE', 'NR', 'UMTS', 'GSM') THEN {evu} "
+        + " ".join(f"WHEN {' OR '.join(f'contains(upper(network_type), {chr(39)}{n}{chr(39)})' for n in needles)} THEN '{label}'" for label, needles in LOG_RULES[:4])
+        + " ELSE 'OTHER' END"
+    )
+    return f"""
+    SELECT 'log' AS profile, network_type AS raw_value, {classify('network_type', LOG_RULES)} AS technology, CAST(count(*) AS BIGINT) AS rows
+    FROM radio_logs GROUP BY network_type
+    UNION ALL
+    SELECT 'call', technology, {classify('technology', CALL_RULES)}, CAST(count(*) AS BIGINT) FROM call_tests GROUP BY technology
+    UNION ALL
+    SELECT 'tower', radio, {classify('radio', TOWER_RULES, tower=True)}, CAST(count(*) AS BIGINT) FROM tower_snapshots GROUP BY radio
+    UNION ALL
+    SELECT 'event', network_type, {event_cls}, CAST(count(*) AS BIGINT)
+    FROM (SELECT * FROM decoded WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT') d GROUP BY network_type"""
+
+
+CURSOR_SQL = "(SELECT last_silver_watermark FROM sync_cursors WHERE pipeline_name = 'bronze_to_silver')"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement over the landed tables."""
     marts = _mart_ctes()
@@ -537,5 +598,73 @@ def reference_sql() -> dict[str, str]:
         "hourly_signal": over(events, _hourly()),
         "hourly_signal_refresh": over(events, _hourly("WHERE event_time >= TIMESTAMPTZ '2026-01-29 00:00:00+00'")),
         "event_rate": event_rate_sql(),
+        "customer_storm_summary": over(
+            marts,
+            """SELECT telefone, count(*) AS active_days, CAST(count(*) FILTER (WHERE afetado_tempestade) AS BIGINT) AS exposed_days,
+                   min(data_referencia) FILTER (WHERE afetado_tempestade) AS first_exposed_day, CAST(sum(total_drops) AS BIGINT) AS total_drops,
+                   avg(qualidade_audio_mos) AS mean_mos, any_value(desistencia) AS desistencia, any_value(receita_em_risco) AS receita_em_risco
+               FROM cr GROUP BY telefone""",
+        ),
+        "storm_cohort_rows": over(
+            _silver_ctes("silver_cdr", "silver_logs"),
+            """SELECT silver_row_id, phone_number, account_length, custserv_calls, churn, day_charge, eve_charge, night_charge, intl_charge
+               FROM silver_cdr WHERE phone_number IN (
+                   SELECT phone_number FROM silver_logs WHERE phone_number IS NOT NULL AND longitude > -8.80
+                   AND CAST(timestamp_log AS DATE) BETWEEN DATE '2026-01-28' AND DATE '2026-02-04')""",
+        ),
+        "tower_zones": over(
+            {**_silver_ctes("silver_towers"), "latest_towers": latest_towers_cte()},
+            """SELECT mcc, net, area, cell, unit, lat, lon,
+                   (CASE WHEN lat > 39.75 THEN 'Norte' ELSE 'Sul' END) || (CASE WHEN lon > -8.80 THEN '-Leste' ELSE '-Oeste' END) AS zone
+               FROM latest_towers""",
+        ),
+        "unattributed_logs": over(
+            {**_silver_ctes("silver_logs", "silver_towers"), "latest_towers": latest_towers_cte(), "nearest": nearest_cte(), "facts": facts_cte()},
+            """SELECT l.log_day, CAST(l.n AS BIGINT) AS silver_logs, CAST(coalesce(f.n, 0) AS BIGINT) AS attached,
+                   CAST(l.n - coalesce(f.n, 0) AS BIGINT) AS lost, (l.n - coalesce(f.n, 0)) / l.n AS lost_share
+               FROM (SELECT CAST(timestamp_log AS DATE) AS log_day, count(*) AS n FROM silver_logs GROUP BY ALL) l
+               LEFT JOIN (SELECT log_day, count(*) AS n FROM facts GROUP BY ALL) f USING (log_day)""",
+        ),
+        "tower_outage_spans": over({**_silver_ctes("silver_towers"), **tower_outage_ctes()}, tower_outage_spans_sql()),
+        "extract_country_cells": "SELECT * FROM (" + extract_cells_cte() + ") c WHERE mcc = 268",
+        "cells_to_daily_snapshots": (
+            "SELECT c.*, strftime(d.day, '%Y-%m-%d') AS snapshot_date FROM (" + extract_cells_cte() + ") c, "
+            "(SELECT CAST(unnest(range(DATE '2026-01-20', DATE '2026-02-05', INTERVAL 1 DAY)) AS DATE) AS day) d "
+            "WHERE c.mcc = 268 AND c.lat BETWEEN 39.5 AND 39.9 AND c.lon BETWEEN -9.0 AND -8.6"
+        ),
+        "technology_token_classes": over({"decoded": decoded_cte()}, technology_token_classes_sql()),
+        "events_since_cursor": over(
+            {"decoded": decoded_cte(), "dedup": dedup_cte()},
+            "SELECT * FROM (" + bronze_cte() + f") b WHERE ingestion_timestamp > {CURSOR_SQL} - INTERVAL 1 HOUR AND event_id IS NOT NULL",
+        ),
+        "clean_events_incremental": over(
+            {"decoded": decoded_cte(), "dedup": dedup_cte(), "bronze_all": bronze_cte(),
+             "window_rows": f"SELECT * FROM bronze_all WHERE ingestion_timestamp > {CURSOR_SQL} - INTERVAL 1 HOUR AND event_id IS NOT NULL",
+             "clean": clean_cte("window_rows")},
+            "SELECT * FROM clean",
+        ),
+        "duplicate_keys": over(
+            events,
+            """SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT event_id) AS BIGINT) AS distinct_ids,
+                   CAST(count(*) - count(DISTINCT event_id) AS BIGINT) AS duplicates, count(*) > count(DISTINCT event_id) AS alert FROM bronze
+               UNION ALL
+               SELECT 'silver', count(*), count(DISTINCT event_id), count(*) - count(DISTINCT event_id), count(*) > count(DISTINCT event_id) FROM clean""",
+        ),
+        "event_orphans": over(
+            events,
+            f"""SELECT event_id, min(ingestion_timestamp) AS ingestion_timestamp FROM bronze
+               WHERE ingestion_timestamp >= {AS_OF_SQL} - INTERVAL 24 HOUR AND event_id IS NOT NULL
+                 AND event_id NOT IN (SELECT event_id FROM clean) GROUP BY event_id""",
+        ),
+        "landing_load_metrics": over(
+            {"decoded": decoded_cte(), "dedup": dedup_cte()},
+            """SELECT 'landing' AS step, (SELECT CAST(count(*) AS BIGINT) FROM event_messages) AS in_window,
+                   (SELECT CAST(count(*) AS BIGINT) FROM dedup) AS clean,
+                   (SELECT CAST(count(*) AS BIGINT) FROM dedup WHERE event_id NOT IN (SELECT event_id FROM landed_events)) AS new,
+                   (SELECT CAST(count(*) AS BIGINT) FROM dedup WHERE event_id NOT IN (SELECT event_id FROM landed_events)) AS inserted,
+                   CAST(0 AS BIGINT) AS deleted, (SELECT CAST(count(*) AS BIGINT) FROM landed_events) AS rows_before,
+                   (SELECT CAST(count(*) AS BIGINT) FROM landed_events)
+                   + (SELECT CAST(count(*) AS BIGINT) FROM dedup WHERE event_id NOT IN (SELECT event_id FROM landed_events)) AS rows_after""",
+        ),
         "step_metrics_from_logs": step_metrics_sql(),
     }

@@ -105,3 +105,14 @@ def with_source_position(df: DataFrame) -> DataFrame:
         .withColumn("src_line", (F.row_number().over(w) + 1).cast("bigint"))
         .drop("_read_pos", "_block")
     )
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project, order and type columns for a target table; absent columns become typed nulls."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlake.session import path_exists, pin
+from stormlake.sources.tables import conform
 from stormlake.streaming import events as ev
 
 METRICS_SCHEMA = T.StructType(
@@ -59,11 +60,11 @@ class EventStore:
         return df.select(*[f.name for f in SCHEMAS[name].fields])
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("append").parquet(self.path(name))
+        conform(df, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Rewrite a small table whole; the new content is pinned first so it may read the old one."""
-        fixed = pin(df.select(*[f.name for f in SCHEMAS[name].fields]))
+        fixed = pin(conform(df, SCHEMAS[name]))
         fixed.write.mode("overwrite").parquet(self.path(name))
 
     def seed(self, name: str, df: DataFrame) -> None:

@@ -143,3 +143,24 @@ def stream_event_rate(spark: SparkSession, source: str, out: str, lateness: str
     if not EventStore(spark, out).exists("rate"):
         return spark.createDataFrame([], RATE_SCHEMA).withColumn("events_per_second", F.lit(None).cast("double"))
     return spark.read.schema(RATE_SCHEMA).parquet(table).withColumn("events_per_second", F.col("events") / F.lit(60.0))
+
+
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """The event topic read from a Kafka broker as a stream, in the message layout the jobs decode.
+
+    Needs the Spark Kafka connector on the classpath; the decoding and
+    landing steps are the same as for the file source.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .load()
+    )
+    return raw.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("topic_partition"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").cast("string").alias("payload"),
+    )
