@@ -98,6 +98,32 @@ def round_half_away(c: Column, places: int = 2) -> Column:
     return F.signum(c) * F.floor(F.abs(c) * scale + 0.5) / scale + F.lit(0.0)
 
 
+# Means are taken over values scaled to integers of this many parts per unit: integer
+# sums are exact in any order, so a mean does not depend on how rows are partitioned.
+MEAN_SCALE = 1_000_000
+
+
+def _scaled(c: Column) -> Column:
+    return F.round(c * float(MEAN_SCALE)).cast("decimal(20,0)")
+
+
+def exact_mean(c: Column) -> Column:
+    """Aggregate mean of non-null values, independent of summation order (values kept to 1e-6)."""
+    n = F.count(c)
+    return F.when(n > 0, F.sum(_scaled(c)).cast("double") / n.cast("double") / float(MEAN_SCALE))
+
+
+def exact_rounded_mean(c: Column, places: int = 2) -> Column:
+    """Aggregate mean rounded half away from zero, computed in exact integer arithmetic."""
+    s = F.sum(_scaled(c))
+    n = F.count(c)
+    unit = MEAN_SCALE // 10**places
+    num = F.abs(s) * 2 + n * unit
+    den = n * (2 * unit)
+    q = ((num - F.pmod(num, den)) / den).cast("bigint")
+    return F.when(n > 0, F.signum(s) * q / float(10**places) + F.lit(0.0))
+
+
 def _seconds_to_ms(sec: Column, frac: Column) -> Column:
     """Seconds plus a fraction text cut (not rounded) to milliseconds, as decimal(8,3)."""
     ms = F.when(frac == "", F.lit("0")).otherwise(F.substring(F.rpad(frac, 3, "0"), 1, 3))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlake.functions.cleaning import round_half_away, zone_label
+from stormlake.functions.cleaning import exact_mean, exact_rounded_mean, zone_label
 from stormlake.functions.technology import decode_one_hot
 from stormlake.operators.dedup import latest_snapshot, snapshot_day
 from stormlake.operators.geo import nearest
@@ -94,7 +94,7 @@ def daily_call_stats(calls: DataFrame) -> DataFrame:
         .groupBy("phone_number", F.to_date("date_of_test").alias("test_day"))
         .agg(
             F.count_if(~F.col("result")).cast("bigint").alias("total_drops"),
-            round_half_away(F.avg("mos")).alias("qualidade_audio_mos"),
+            exact_rounded_mean(F.col("mos")).alias("qualidade_audio_mos"),
         )
     )
 
@@ -194,7 +194,7 @@ GATES = {"rsrp": (-140.0, -44.0), "rsrq": (-50.0, 30.0), "sinr": (-30.0, 80.0),
 
 def _gated_mean(c: str) -> F.Column:
     lo, hi = GATES[c]
-    return round_half_away(F.avg(F.when(F.col(c).between(lo, hi), F.col(c))))
+    return exact_rounded_mean(F.when(F.col(c).between(lo, hi), F.col(c)))
 
 
 def network_quality_daily(
@@ -225,7 +225,7 @@ def network_quality_daily(
 
     facts = facts if facts is not None else log_tower_day_facts(logs, towers)
     metrics = facts.groupBy("tower_row_id").agg(
-        round_half_away(F.avg("distance_m")).alias("distancia_antena_m"),
+        exact_rounded_mean(F.col("distance_m")).alias("distancia_antena_m"),
         _gated_mean("rsrp").alias("potencia_rsrp"),
         _gated_mean("rsrq").alias("qualidade_rsrq"),
         _gated_mean("sinr").alias("ruido_sinr"),
@@ -362,8 +362,8 @@ def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards:
 def _nq_by_day_zone(nq: DataFrame) -> DataFrame:
     return nq.groupBy(F.to_date("data_hora").alias("dia"), F.col("zona_leiria").alias("zona")).agg(
         F.count_distinct(F.when(~F.col("estado_antena"), F.col("id_antena_conectada"))).alias("antenas_down"),
-        F.avg("potencia_rsrp").alias("rsrp_medio_dbm"),
-        F.avg("ruido_sinr").alias("sinr_medio_db"),
+        exact_mean(F.col("potencia_rsrp")).alias("rsrp_medio_dbm"),
+        exact_mean(F.col("ruido_sinr")).alias("sinr_medio_db"),
         F.sum("telefones_falha").alias("falha"),
         F.count(F.lit(1)).alias("nq_rows"),
     )
@@ -372,7 +372,7 @@ def _nq_by_day_zone(nq: DataFrame) -> DataFrame:
 def _cr_by_day(cr: DataFrame) -> DataFrame:
     return cr.groupBy(F.col("data_referencia").alias("dia")).agg(
         F.count(F.lit(1)).alias("cr_rows"),
-        F.avg("qualidade_audio_mos").alias("mos_medio"),
+        exact_mean(F.col("qualidade_audio_mos")).alias("mos_medio"),
         F.sum("receita_em_risco").alias("receita"),
         F.count_if(F.col("desistencia")).alias("churns"),
         F.count_if(F.col("afetado_tempestade")).alias("expostos"),
@@ -446,7 +446,7 @@ def customer_storm_summary(cr: DataFrame) -> DataFrame:
         F.count_if(F.col("afetado_tempestade")).cast("bigint").alias("exposed_days"),
         F.min(F.when(F.col("afetado_tempestade"), F.col("data_referencia"))).alias("first_exposed_day"),
         F.sum("total_drops").cast("bigint").alias("total_drops"),
-        F.avg("qualidade_audio_mos").alias("mean_mos"),
+        exact_mean(F.col("qualidade_audio_mos")).alias("mean_mos"),
         F.first("desistencia", ignorenulls=True).alias("desistencia"),
         F.first("receita_em_risco", ignorenulls=True).alias("receita_em_risco"),
     )

@@ -108,8 +108,20 @@ def clip(x: str, lo=None, hi=None) -> str:
     return out
 
 
-def round2(x: str) -> str:
-    return f"(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100 + 0.0)"
+def _scaled(x: str) -> str:
+    return f"CAST(round({x} * 1000000) AS HUGEINT)"
+
+
+def mean(x: str) -> str:
+    """Mean over values scaled to integer millionths, so the sum is exact."""
+    return f"(CASE WHEN count({x}) > 0 THEN CAST(sum({_scaled(x)}) AS DOUBLE) / CAST(count({x}) AS DOUBLE) / 1000000.0 END)"
+
+
+def round_mean2(x: str) -> str:
+    """Mean rounded half away from zero to two places, in integer arithmetic."""
+    s, n = f"sum({_scaled(x)})", f"count({x})"
+    q = f"((abs({s}) * 2 + {n} * 10000) // ({n} * 20000))"
+    return f"(CASE WHEN {n} > 0 THEN sign({s}) * {q} / 100.0 + 0.0 END)"
 
 
 CDR_INT = ("account_length", "vmail_message", "day_calls", "eve_calls", "night_calls", "intl_calls", "custserv_calls")
@@ -299,13 +311,13 @@ def last_result_cte() -> str:
 
 
 def _gate(c, lo, hi) -> str:
-    return round2(f"avg(CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END)")
+    return round_mean2(f"(CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END)")
 
 
 def nq_cte() -> str:
     return f"""
         WITH m AS (
-            SELECT tower_row_id, {round2('avg(distance_m)')} AS distancia_antena_m,
+            SELECT tower_row_id, {round_mean2('distance_m')} AS distancia_antena_m,
                    {_gate('rsrp', -140.0, -44.0)} AS potencia_rsrp, {_gate('rsrq', -50.0, 30.0)} AS qualidade_rsrq,
                    {_gate('sinr', -30.0, 80.0)} AS ruido_sinr, {_gate('downlink_mbps', 0.0, 5000.0)} AS velocidade_downlink
             FROM facts GROUP BY tower_row_id
@@ -334,7 +346,7 @@ def nq_cte() -> str:
 
 def daily_call_stats_cte() -> str:
     return f"""SELECT phone_number, CAST(date_of_test AS DATE) AS test_day,
-            CAST(count(*) FILTER (WHERE NOT result) AS BIGINT) AS total_drops, {round2('avg(mos)')} AS qualidade_audio_mos
+            CAST(count(*) FILTER (WHERE NOT result) AS BIGINT) AS total_drops, {round_mean2('mos')} AS qualidade_audio_mos
         FROM silver_calls WHERE phone_number IS NOT NULL GROUP BY ALL"""
 
 
@@ -375,11 +387,11 @@ def _mart_ctes() -> dict[str, str]:
 
 
 def _view(fanout: bool) -> str:
-    a = """SELECT CAST(data_hora AS DATE) AS dia, zona_leiria AS zona,
+    a = f"""SELECT CAST(data_hora AS DATE) AS dia, zona_leiria AS zona,
             count(DISTINCT CASE WHEN NOT estado_antena THEN id_antena_conectada END) AS antenas_down,
-            avg(potencia_rsrp) AS rsrp_medio_dbm, avg(ruido_sinr) AS sinr_medio_db, sum(telefones_falha) AS falha, count(*) AS nq_rows
+            {mean('potencia_rsrp')} AS rsrp_medio_dbm, {mean('ruido_sinr')} AS sinr_medio_db, sum(telefones_falha) AS falha, count(*) AS nq_rows
         FROM nq GROUP BY ALL"""
-    b = """SELECT data_referencia AS dia, count(*) AS cr_rows, avg(qualidade_audio_mos) AS mos_medio, sum(receita_em_risco) AS receita,
+    b = f"""SELECT data_referencia AS dia, count(*) AS cr_rows, {mean('qualidade_audio_mos')} AS mos_medio, sum(receita_em_risco) AS receita,
             count(*) FILTER (WHERE desistencia) AS churns, count(*) FILTER (WHERE afetado_tempestade) AS expostos
         FROM cr GROUP BY ALL"""
     if fanout:
@@ -457,7 +469,7 @@ def clean_cte(source: str = "bronze") -> str:
 
 def _hourly(where: str = "") -> str:
     return f"""SELECT date_trunc('hour', event_time) AS bucket_hour, network_type, CAST(count(*) AS BIGINT) AS event_count,
-            avg(rsrp) AS avg_rsrp, avg(sinr) AS avg_sinr, CAST(count(*) FILTER (WHERE rsrp < -110) AS BIGINT) AS poor_signal_count,
+            {mean('rsrp')} AS avg_rsrp, {mean('sinr')} AS avg_sinr, CAST(count(*) FILTER (WHERE rsrp < -110) AS BIGINT) AS poor_signal_count,
             {AS_OF_SQL} AS updated_at
         FROM clean {where} GROUP BY ALL"""
 
@@ -600,9 +612,9 @@ def reference_sql() -> dict[str, str]:
         "event_rate": event_rate_sql(),
         "customer_storm_summary": over(
             marts,
-            """SELECT telefone, count(*) AS active_days, CAST(count(*) FILTER (WHERE afetado_tempestade) AS BIGINT) AS exposed_days,
+            f"""SELECT telefone, count(*) AS active_days, CAST(count(*) FILTER (WHERE afetado_tempestade) AS BIGINT) AS exposed_days,
                    min(data_referencia) FILTER (WHERE afetado_tempestade) AS first_exposed_day, CAST(sum(total_drops) AS BIGINT) AS total_drops,
-                   avg(qualidade_audio_mos) AS mean_mos, any_value(desistencia) AS desistencia, any_value(receita_em_risco) AS receita_em_risco
+                   {mean('qualidade_audio_mos')} AS mean_mos, any_value(desistencia) AS desistencia, any_value(receita_em_risco) AS receita_em_risco
                FROM cr GROUP BY telefone""",
         ),
         "storm_cohort_rows": over(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlake.functions.cleaning import clip, parse_iso_instant, strip_ws
+from stormlake.functions.cleaning import clip, exact_mean, parse_iso_instant, strip_ws
 from stormlake.functions.technology import classify
 
 UTC = dt.timezone.utc
@@ -246,8 +246,8 @@ def hourly_rollup(clean: DataFrame, updated_at: Column) -> DataFrame:
     """Tumbling UTC hour x network type: count, mean RSRP and SINR, poor-signal count."""
     return clean.groupBy(F.date_trunc("hour", F.col("event_time")).alias("bucket_hour"), "network_type").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.avg("rsrp").alias("avg_rsrp"),
-        F.avg("sinr").alias("avg_sinr"),
+        exact_mean(F.col("rsrp")).alias("avg_rsrp"),
+        exact_mean(F.col("sinr")).alias("avg_sinr"),
         F.count_if(F.col("rsrp") < POOR_RSRP).cast("bigint").alias("poor_signal_count"),
     ).withColumn("updated_at", updated_at)
 
@@ -312,8 +312,8 @@ def scheduled_sync_hourly(
         eligible.groupBy(bucket.alias("bucket_hour"), "network_type")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.avg("rsrp").alias("avg_rsrp"),
-            F.avg("sinr").alias("avg_sinr"),
+            exact_mean(F.col("rsrp")).alias("avg_rsrp"),
+            exact_mean(F.col("sinr")).alias("avg_sinr"),
             F.count_if(F.col("rsrp") < POOR_RSRP).cast("bigint").alias("poor_signal_count"),
             F.max("_tb").alias("_tb"),
         )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormlake.functions.cleaning import exact_mean
 from stormlake.session import pin
 from stormlake.streaming import events as ev
 from stormlake.streaming.logs import counted_event_lines
@@ -103,8 +104,8 @@ def stream_hourly(spark: SparkSession, store: EventStore, lateness: str = "7 day
         .groupBy(F.window("event_time", "1 hour"), "network_type")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.avg("rsrp").alias("avg_rsrp"),
-            F.avg("sinr").alias("avg_sinr"),
+            exact_mean(F.col("rsrp")).alias("avg_rsrp"),
+            exact_mean(F.col("sinr")).alias("avg_sinr"),
             F.count_if(F.col("rsrp") < ev.POOR_RSRP).cast("bigint").alias("poor_signal_count"),
         )
         .select(F.col("window.start").alias("bucket_hour"), "network_type", "event_count", "avg_rsrp", "avg_sinr", "poor_signal_count")

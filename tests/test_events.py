@@ -105,11 +105,6 @@ def test_resume_brings_the_clean_table_up_to_date(spark, data_dir):
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
 
 
-def rounded(df):
-    """Means rounded to 9 places: sums over the same rows in another order differ in the last bits."""
-    return df.withColumns({"avg_rsrp": F.round("avg_rsrp", 9), "avg_sinr": F.round("avg_sinr", 9)})
-
-
 def test_closed_form_schedule_equals_replaying_every_run(spark, data_dir):
     base = f"{data_dir}/odd"
     msgs = spark.read.parquet(f"{base}/event_messages.parquet")
@@ -120,8 +115,8 @@ def test_closed_form_schedule_equals_replaying_every_run(spark, data_dir):
     while t <= end:
         store.sync(msgs.where(F.col("publish_time") <= ev.ts_lit(t)), t)
         t += step
-    replayed = rounded(store.read("hourly"))
-    closed = rounded(ev.scheduled_sync_hourly(ev.decode_messages(msgs), start, end, step))
+    replayed = store.read("hourly")
+    closed = ev.scheduled_sync_hourly(ev.decode_messages(msgs), start, end, step)
     assert replayed.count() > 0
     assert replayed.exceptAll(closed).count() == 0 and closed.exceptAll(replayed).count() == 0
 

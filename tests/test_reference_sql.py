@@ -7,9 +7,6 @@ from stormlake import queries as Q
 from stormlake.reference_sql import reference_sql
 
 SQL = reference_sql()
-# Means rounded to two places may land on either side of a .005 boundary when
-# engines sum in another order, so the marts allow one unit in the last place.
-LOOSE = {"network_quality_daily", "storm_impact_executive", "storm_impact_uninflated", "towers_down", "tower_drop_rate"}
 ODD = ["silver_cdr", "silver_network_logs", "silver_call_tests", "silver_towers", "loss_report", "quarantine_audit",
        "flag_token_classes", "churn_risk_daily", "network_quality_daily", "decode_event_messages", "land_events", "clean_events", "event_rate"]
 
@@ -22,12 +19,12 @@ def connections(data_dir):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, data_dir, connections, name):
     base = f"{data_dir}/sf0.001"
-    report = diff(getattr(Q, name)(spark, base), connections["sf0.001"], SQL[name], tol=0.0101 if name in LOOSE else 1e-5)
+    report = diff(getattr(Q, name)(spark, base), connections["sf0.001"], SQL[name], tol=1e-6)
     assert report == ""
 
 
 @pytest.mark.parametrize("name", ODD)
 def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, connections, name):
     base = f"{data_dir}/odd"
-    report = diff(getattr(Q, name)(spark, base), connections["odd"], SQL[name], tol=0.0101 if name in LOOSE else 1e-5)
+    report = diff(getattr(Q, name)(spark, base), connections["odd"], SQL[name], tol=1e-6)
     assert report == ""
