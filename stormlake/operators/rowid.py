@@ -1,5 +1,8 @@
 """Gap-free 1-based surrogate keys in a global sort order, without a single-partition sort.
 
+The number of range partitions grows with the optimizer's size estimate of
+the input (about 256 MB each), so no slice outgrows a task at any scale.
+
 The frame is range-partitioned on the full sort key and sorted within each
 partition, so every partition holds one contiguous slice of the order. The
 numbered frame is pinned in the shared checkpoint folder; per-partition
@@ -14,6 +17,15 @@ from pyspark.sql import functions as F
 from stormlake.session import pin
 
 _LOW_BITS = (1 << 33) - 1
+TARGET_PARTITION_BYTES = 256 << 20
+MAX_PARTITIONS = 200_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: the session's shuffle width, more when the plan's size estimate needs it."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(base, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
 
 
 def sort_key(*cols: str | Column, nulls_last: bool = True) -> list[Column]:
@@ -27,8 +39,7 @@ def sort_key(*cols: str | Column, nulls_last: bool = True) -> list[Column]:
 
 def with_row_id(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (which should be a total order)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

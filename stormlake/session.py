@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -23,6 +24,7 @@ def local_session(app: str = "stormlake", cores: int = 8, shuffle_partitions: in
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -68,10 +70,15 @@ def pin(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used where two actions must see exactly the same rows (gap-free ids),
-    and it survives the loss of executors, unlike a local checkpoint.
+    and it survives the loss of executors, unlike a local checkpoint. The
+    frame is cached while the checkpoint is written, so it is computed once
+    rather than once for the action and again for the files.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -70,7 +70,7 @@ def _close(a: tuple, b: tuple, tol: float) -> bool:
         if x is None or y is None:
             if x is not y:
                 return False
-        elif abs(x - y) > max(tol, 1e-9 * max(abs(x), abs(y))):
+        elif abs(x - y) > max(tol, 1e-7 * max(abs(x), abs(y))):
             return False
     return True
 
@@ -79,8 +79,9 @@ def diff(df, con, sql: str, tol: float = 1e-5, limit: int = 5) -> str:
     """Empty string when both sides hold the same rows, floats within ``tol``; else a short report.
 
     Rows are matched on their non-float cells; floats of matched rows are
-    compared in sorted order with the tolerance, since engines differ in
-    the last bits of sums and trigonometry.
+    compared in sorted order with the tolerance (and a relative 1e-7), since
+    engines differ in the last bits of trigonometry: the law-of-cosines
+    distance amplifies them near zero angles.
     """
     cols, expected = duck_rows(con, sql)
     got = spark_rows(df)
