@@ -1,7 +1,11 @@
 """Gap-free 1-based surrogate keys in a global sort order, without a single-partition sort.
 
-The number of range partitions grows with the optimizer's size estimate of
-the input (about 256 MB each), so no slice outgrows a task at any scale.
+The number of range partitions grows with the size of the input (about
+256 MB each), so no slice outgrows a task at any scale. The size is the
+optimizer's estimate, bounded by the total size of the plan's leaf inputs:
+after a join the estimate multiplies the sides and can exceed the real
+output by many orders of magnitude, while the jobs numbered here aggregate
+or join to dimensions and never outgrow what they read.
 
 The frame is range-partitioned on the full sort key and sorted within each
 partition, so every partition holds one contiguous slice of the order. The
@@ -24,8 +28,12 @@ MAX_PARTITIONS = 200_000
 def range_partitions(df: DataFrame) -> int:
     """Range partitions for ``df``: the session's shuffle width, more when the plan's size estimate needs it."""
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(base, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
+    plan = df._jdf.queryExecution().optimizedPlan()
+    estimate = int(str(plan.stats().sizeInBytes()))
+    leaves = plan.collectLeaves()
+    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = min(estimate, read) if read > 0 else estimate
+    return max(base, min(MAX_PARTITIONS, -(-size // TARGET_PARTITION_BYTES)))
 
 
 def sort_key(*cols: str | Column, nulls_last: bool = True) -> list[Column]:
