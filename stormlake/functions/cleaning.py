@@ -29,9 +29,14 @@ RESULT_TRUE = ("pass", "passed", "ok", "success", "true", "1", "yes")
 STATUS_TRUE = ("live", "active", "true", "1", "yes", "operational", "ok")
 
 
+# The white space characters trimmed from cells: the set a regular-expression \s matches
+# (space, tab, newline, vertical tab, form feed, carriage return).
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Trim all leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_missing(c: Column) -> Column:
