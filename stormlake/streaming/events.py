@@ -23,6 +23,8 @@ LIVE_CURSOR = "bronze_to_silver"
 LOOKBACK = dt.timedelta(hours=1)
 REFRESH_DAYS = 7
 POOR_RSRP = -110.0
+# Largest number of distinct batch keys broadcast by the insert-only merge.
+BROADCAST_KEYS = 5_000_000
 
 TEXT_FIELDS = ("event_id", "phone_number", "device_id", "network_type", "event_time")
 NUMBER_FIELDS = ("rsrp", "sinr", "latitude", "longitude")
@@ -139,9 +141,21 @@ def dedup_landing_batch(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def new_rows(candidates: DataFrame, target: DataFrame, key: str = "event_id") -> DataFrame:
-    """Candidates whose key is not yet in the target (insert-only merge)."""
-    return candidates.join(target.select(key), key, "left_anti")
+def new_rows(candidates: DataFrame, target: DataFrame, key: str = "event_id", broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Candidates whose key is not yet in the target (insert-only merge).
+
+    A load is small next to the history it merges into. When the batch has
+    few enough distinct keys (counted first), they are broadcast and the
+    target's key column is filtered where it is read, so the history is never
+    shuffled; the keys found, at most one per batch key, are then broadcast
+    into the anti join. A larger batch takes a plain shuffle anti join.
+    Candidates with a null key never match and are kept.
+    """
+    keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() > broadcast_keys:
+        return candidates.join(target.select(key), key, "left_anti")
+    seen = target.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    return candidates.join(F.broadcast(seen), key, "left_anti")
 
 
 def stamp_landing(rows: DataFrame, ingested: Column, batch_id: Column) -> DataFrame:

@@ -44,6 +44,16 @@ def test_landing_is_insert_only_and_a_replay_adds_nothing(spark):
     assert bronze["EVT_1"].rsrp == -100.5 and bronze["EVT_1"].ingest_batch_id == "run-1"
 
 
+def test_insert_only_merge_same_with_and_without_broadcast_keys(spark):
+    cand = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("c", 5), ("", 6)], "event_id string, v int")
+    # the target holds repeated ids and a null id
+    target = spark.createDataFrame([("b",), ("b",), (None,), ("",), ("z",)], "event_id string")
+    expected = [("a", 1), (None, 4), ("c", 5)]
+    for limit in (0, 1_000):
+        got = sorted(ev.new_rows(cand, target, broadcast_keys=limit).collect(), key=lambda r: r.v)
+        assert [tuple(r) for r in got] == expected
+
+
 def test_cursor_window_excludes_the_exact_bound(spark):
     cursor = dt.datetime(2026, 2, 1, 12, tzinfo=UTC)
     rows = [("a", cursor - dt.timedelta(hours=1)), ("b", cursor - dt.timedelta(minutes=59)), (None, cursor)]
