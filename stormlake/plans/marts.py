@@ -388,6 +388,7 @@ def storm_impact(nq: DataFrame, cr: DataFrame, fanout: bool = True) -> DataFrame
     """
     a = _nq_by_day_zone(nq)
     b = _cr_by_day(cr)
+    # one row per active day: bounded by the calendar check of the customer-day mart
     j = a.join(F.broadcast(b), "dia", "left")
     if fanout:
         falha = F.col("falha") * F.coalesce(F.col("cr_rows"), F.lit(1))
