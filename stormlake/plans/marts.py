@@ -480,6 +480,31 @@ def tower_outage_spans(towers: DataFrame) -> DataFrame:
     )
 
 
+def tower_day_gaps(nq: DataFrame) -> DataFrame:
+    """Antenna x day cells of the tower-day matrix that the mart lacks.
+
+    The coverage audit compares the mart's rows with days x antennas; this
+    lists the missing cells, which says which towers lost which days. The
+    mart's days (checked against the calendar bound) are expanded per antenna
+    with ``explode``, and the cells the mart holds are anti-joined away on the
+    full (antenna, day) key, so the work is spread over both keys.
+    """
+    cells = nq.select("id_antena_conectada", "data_hora").where(
+        F.col("id_antena_conectada").isNotNull() & F.col("data_hora").isNotNull()
+    )
+    days = cells.select("data_hora").distinct()
+    n = days.count()
+    if n > MAX_CALENDAR_DAYS:
+        raise MartGuardError(f"{n} mart days exceed the calendar bound {MAX_CALENDAR_DAYS}")
+    if n == 0:
+        return cells.limit(0)
+    day_list = [r.data_hora for r in days.collect()]
+    spine = cells.select("id_antena_conectada").distinct().select(
+        "id_antena_conectada", F.explode(F.array(*[F.lit(d).cast("timestamp_ntz") for d in day_list])).alias("data_hora")
+    )
+    return spine.join(cells.distinct(), ["id_antena_conectada", "data_hora"], "left_anti")
+
+
 def unattributed_logs(logs: DataFrame, facts: DataFrame) -> DataFrame:
     per_day = logs.groupBy(F.to_date("timestamp_log").alias("log_day")).agg(F.count(F.lit(1)).alias("silver_logs"))
     att = facts.groupBy("log_day").agg(F.count(F.lit(1)).alias("attached"))

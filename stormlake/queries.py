@@ -224,6 +224,11 @@ def tower_drop_rate(spark: SparkSession, base: str) -> DataFrame:
     return marts.tower_drop_rate(_nq(SilverLayer(spark, base)))
 
 
+def tower_day_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Antenna-days missing from the tower-day mart: the cells a failing coverage audit lacks."""
+    return marts.tower_day_gaps(_nq(SilverLayer(spark, base)))
+
+
 def approx_tower_day_phones(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct attached phones per tower-day, with exact test totals."""
     layer = SilverLayer(spark, base)

@@ -603,6 +603,13 @@ def reference_sql() -> dict[str, str]:
             "SELECT gold_row_id, data_hora, id_antena_conectada, CASE WHEN telefones_sucesso + telefones_falha > 0 "
             "THEN 100.0 * telefones_falha / (telefones_sucesso + telefones_falha) END AS drop_rate_pct FROM nq",
         ),
+        "tower_day_gaps": over(
+            marts,
+            "SELECT a.id_antena_conectada, d.data_hora FROM "
+            "(SELECT DISTINCT id_antena_conectada FROM nq WHERE id_antena_conectada IS NOT NULL) a CROSS JOIN "
+            "(SELECT DISTINCT data_hora FROM nq WHERE data_hora IS NOT NULL AND id_antena_conectada IS NOT NULL) d "
+            "EXCEPT SELECT id_antena_conectada, data_hora FROM nq",
+        ),
         "decode_event_messages": over({"decoded": decoded_cte()}, "SELECT * EXCLUDE (payload) FROM decoded"),
         "dedup_landing_batch": over({"decoded": decoded_cte()}, dedup_cte()),
         "land_events": over({"decoded": decoded_cte(), "dedup": dedup_cte()}, bronze_cte()),

@@ -56,3 +56,20 @@ def test_churn_propensity_scores_every_customer(spark, data_dir):
     rows = scored.collect()
     assert len(rows) == Q.silver_cdr(spark, base).where("phone_number is not null").count()
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+
+
+def test_tower_day_gaps_lists_exactly_the_missing_cells(spark):
+    import datetime as _dt
+    import itertools
+
+    from stormlake.plans import marts as _marts
+
+    d = [_dt.datetime(2026, 1, 20 + i) for i in range(3)]
+    rows = [(1, d[0]), (1, d[1]), (1, d[1]), (2, d[2]), (3, d[0]), (3, d[1]), (3, d[2]), (None, d[0]), (4, None)]
+    nq = spark.createDataFrame(rows, "id_antena_conectada bigint, data_hora timestamp_ntz")
+    got = sorted(tuple(r) for r in _marts.tower_day_gaps(nq).collect())
+    present = {(a, t) for a, t in rows if a is not None and t is not None}
+    ids = sorted({a for a, _ in present})
+    days = sorted({t for _, t in present})
+    expected = sorted(c for c in itertools.product(ids, days) if c not in present)
+    assert got == expected
