@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,15 @@ from stormlake.llm.common import stored
 ORDER = 5
 #: Bytes of text in a chunk, and positions that are worked on at once.
 CHUNK_BYTES = 16_000_000
-BLOCK = 1_000_000
+BLOCK = 500_000
 START = b"\n" * ORDER
 END = b"\n"
 CONTEXT = np.int64((1 << 8 * ORDER) - 1)
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+def _stream(text: str | None) -> bytes:
+    """A text's lower-case words with a space between them, and its end."""
+    return b" ".join((text or "").encode().lower().split()) + END
 
 
 def _codes(streams: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,27 +67,29 @@ def _word_keys(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64).view(np.int64)
 
 
-def _gram_requests(texts: list[list[bytes]], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gram_requests(texts: list[bytes], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes that occur in some texts, with their counts in those to learn from."""
     keys, counts = [], []
     for learn in (True, False):
-        for codes, _ in _codes([b" ".join(w) + END for w, t in zip(texts, training) if t == learn]):
+        for codes, _ in _codes([x for x, t in zip(texts, training) if t == learn]):
             distinct, n = np.unique(codes, return_counts=True)
             keys.append(distinct)
             counts.append(n * learn)
+            if len(keys) == 8:  # blocks repeat most codes, so merging them now and then saves room
+                keys, counts = ([x] for x in _tally(keys, counts))
     return _tally(keys, counts)
 
 
-def _word_requests(texts: list[list[bytes]], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_requests(texts: list[bytes], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that occur, as hashes, with their counts in the texts to learn from; the end of a text is the empty word."""
-    counts: Counter[bytes] = Counter()
-    for words, learn in zip(texts, training):
+    counts: Counter[bytes] = Counter({b"": int(training.sum())})
+    for text, learn in zip(texts, training):
         if learn:
-            counts.update(words)
-            counts[b""] += 1
-    seen = set(counts)
-    seen.update(b"" if not words else w for words, learn in zip(texts, training) if not learn for w in (*words, b""))
-    names = list(seen)
+            counts.update(text.split())
+        else:
+            for word in text.split():
+                counts.setdefault(word, 0)
+    names = list(counts)
     return _word_keys(names), np.array([counts[w] for w in names], dtype=np.int64)
 
 
@@ -112,7 +116,7 @@ def long_contexts(codes: np.ndarray, counts: np.ndarray, after_byte: np.ndarray)
     for order in range(2, ORDER + 1):
         rows, first, row = np.unique((context >> 8 * (ORDER - order)) << 8 | symbol, return_index=True, return_inverse=True)
         known = _predict(known[first], np.bincount(row, counts), np.unique(rows >> 8, return_inverse=True)[1])[row]
-    return np.log10(known)
+    return np.log10(known).astype(np.float32)  # half of the digits take half of the room on the way back
 
 
 def _pair_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -122,7 +126,7 @@ def _pair_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
         pairs, size = np.zeros(65_536, dtype=np.int64), 0
         for batch in batches:
             for text, learn in zip(batch["text"], batch["learn"]):
-                data = np.frombuffer(END + b" ".join(_words(text)) + END, np.uint8)
+                data = np.frombuffer(END + _stream(text), np.uint8)
                 size += len(data)
                 if learn:
                     pairs += np.bincount(data[:-1].astype(np.int32) << 8 | data[1:], minlength=65_536)
@@ -154,7 +158,8 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
 
     def request(batch: pd.DataFrame) -> pd.DataFrame:
-        texts, training = [_words(t) for t in batch["text"]], batch["learn"].to_numpy()
+        pa.default_memory_pool().release_unused()  # a worker that serves many chunks would keep the room of the largest
+        texts, training = [_stream(t) for t in batch["text"]], batch["learn"].to_numpy()
         grams, n_grams = _gram_requests(texts, training)
         words, n_words = _word_requests(texts, training)
         keys = np.concatenate([grams, words])
@@ -171,31 +176,40 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
                 counts = np.bincount(at, rows["n"].to_numpy())
                 value = counts if is_word else long_contexts(keys, counts, after_byte)
                 owner = np.zeros(len(rows), dtype=bool)
-                owner[first] = counts > 0  # one chunk counts the word for the vocabulary
+                owner[first] = is_word & (counts > 0)  # one chunk counts the word for the vocabulary
                 out = pd.DataFrame({"chunk": rows["chunk"].to_numpy(), "is_word": is_word, "key": rows["key"].to_numpy(), "value": value[at].astype(float), "owner": owner})
                 for start in range(0, len(out), BLOCK):
                     yield out.iloc[start : start + BLOCK]
 
+    def by_key(answers: pd.DataFrame, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
+        wanted = answers["is_word"].to_numpy() == is_word
+        keys, values = answers["key"].to_numpy()[wanted], answers["value"].to_numpy()[wanted]
+        order = np.argsort(keys)
+        return keys[order], values[order]
+
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words = [_words(t) for t in texts["text"]]
-        answers = answers.sort_values("key")
-        of_words, of_grams = answers[answers["is_word"]], answers[~answers["is_word"]]
-        keys, values = of_grams["key"].to_numpy(), of_grams["value"].to_numpy()
+        pa.default_memory_pool().release_unused()
+        streams = [_stream(t) for t in texts["text"]]
+        grams, logs_of_grams = by_key(answers, False)
+        words, counts_of_words = by_key(answers, True)
         total = np.zeros(len(texts))
-        for codes, stream in _codes([b" ".join(w) + END for w in words]):
+        for codes, stream in _codes(streams):
             distinct, at = np.unique(codes, return_inverse=True)
-            total += np.bincount(stream, values[np.searchsorted(keys, distinct)][at], minlength=len(texts))
-        names = list({b""}.union(*words))
-        counts = of_words["value"].to_numpy()[np.searchsorted(of_words["key"].to_numpy(), _word_keys(names))]
-        number = {w: i for i, w in enumerate(names)}
+            total += np.bincount(stream, logs_of_grams[np.searchsorted(grams, distinct)][at], minlength=len(texts))
+        number = {b"": 0}
+        for text in streams:
+            for word in text.split():
+                number.setdefault(word, len(number))
+        counts = counts_of_words[np.searchsorted(words, _word_keys(list(number)))]
         logs, seen = np.log10(counts + 0.1), counts > 0
-        found = [np.array([*map(number.__getitem__, w), number[b""]]) for w in words]
+        rows = []
+        for text in streams:
+            at = np.array([*map(number.__getitem__, text.split()), number[b""]])
+            rows.append((len(at), int(seen[at].sum()), float(logs[at].sum())))
+        n_tokens, n_known, sums = zip(*rows)
         new = np.zeros(len(texts), dtype=np.int64)
-        new[0] = of_words["owner"].sum()
-        return pd.DataFrame({
-            "doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": [len(f) for f in found], "n_known": [int(seen[f].sum()) for f in found],
-            "logs": [float(logs[f].sum()) for f in found], "score": total, "new_words": new,
-        })
+        new[0] = answers["owner"].sum()
+        return pd.DataFrame({"doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": n_tokens, "n_known": n_known, "logs": sums, "score": total, "new_words": new})
 
     parts = chunks + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = chunked.groupBy("chunk").applyInPandas(request, "chunk int, place int, is_word boolean, key long, n long")
