@@ -187,7 +187,8 @@ def parse_iso_instant(c: Column) -> Column:
     frac = F.regexp_extract(t, ISO_INSTANT, 3)
     zone = F.regexp_extract(t, ISO_INSTANT, 4)
     micros_txt = F.substring(F.rpad(F.when(frac == "", F.lit("0")).otherwise(frac), 6, "0"), 1, 6)
-    local = F.try_to_timestamp(F.concat_ws(" ", day, clock), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # the clock is read as UTC whatever the session's zone; the text's own offset is taken off below
+    local = F.try_to_timestamp(F.concat(day, F.lit(" "), clock, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     digits = F.regexp_replace(zone, ":", "")
     offset_s = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -197,6 +198,12 @@ def parse_iso_instant(c: Column) -> Column:
     return F.when(ok, F.timestamp_micros(micros))
 
 
+def utc_hour(c: Column) -> Column:
+    """The UTC hour in which an instant falls, whatever the session's time zone."""
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def sphere_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres by the spherical law of cosines (R = 6,371 km), clamped."""
     r1, r2 = F.radians(lat1), F.radians(lat2)

@@ -7,7 +7,7 @@ broadcasts are of tables whose row count was checked first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,6 @@ from stormlake.plans.silver import TOWER_KEY
 
 STORM_MERIDIAN = -8.80
 BROADCAST_ROWS = 2_000_000
-MAX_CALENDAR_DAYS = 100_000
 
 
 class MartGuardError(ValueError):
@@ -157,8 +156,9 @@ def input_guards(
     return spark.createDataFrame(out, "check string, value bigint, severity string, passed boolean")
 
 
-def enforce_guards(guards: DataFrame, names: tuple[str, ...] | None = None) -> None:
-    failed = [r.check for r in guards.where(~F.col("passed")).collect() if names is None or r.check in names]
+def enforce_guards(guards: DataFrame) -> None:
+    """Stop the build if any check has failed."""
+    failed = [r.check for r in guards.where(~F.col("passed")).collect()]
     if failed:
         raise MartGuardError(f"mart inputs failed checks: {', '.join(failed)}")
 
@@ -212,7 +212,7 @@ def network_quality_daily(
     """
     spark = logs.sparkSession
     if guards is not None:
-        enforce_guards(guards, ("towers_located", "silver_towers.lat_not_all_null", "silver_towers.lon_not_all_null", "silver_towers.cell_not_all_null"))
+        enforce_guards(guards)
     snaps = located_snapshots(towers)
     if snaps.isEmpty():
         raise MartGuardError("no located towers")
@@ -295,12 +295,9 @@ CR_SCHEMA = T.StructType(
 )
 
 
-def calendar_days(days: DataFrame) -> list:
-    """The active days as a Python list; bounded by the calendar, checked before use."""
-    n = days.count()
-    if n > MAX_CALENDAR_DAYS:
-        raise MartGuardError(f"{n} activity days exceed the calendar bound {MAX_CALENDAR_DAYS}")
-    return [r.activity_day for r in days.collect()]
+def each_day(days: DataFrame) -> Column:
+    """One row for each distinct value of a one-column table of days, for use in a ``select``."""
+    return F.explode(days.agg(F.array_sort(F.collect_set(days.columns[0]))).scalar())
 
 
 def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards: DataFrame | None = None) -> DataFrame:
@@ -310,21 +307,17 @@ def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards:
     ``explode`` rather than a join; the daily facts are aggregated to
     (phone, day) and joined on exactly that key.
     """
-    spark = cdr.sparkSession
     if guards is not None:
-        enforce_guards(guards, ("customers_present", "silver_cdr.phone_number_not_all_null", "silver_cdr.churn_not_all_null"))
+        enforce_guards(guards)
     elif cdr.isEmpty():
         raise MartGuardError("no customers")
-    days = calendar_days(activity_dates(calls, logs))
-    if not days:
-        return spark.createDataFrame([], CR_SCHEMA)
     spine = cdr.select(
         F.col("phone_number").alias("telefone"),
         (F.col("day_charge") + F.col("eve_charge") + F.col("night_charge") + F.col("intl_charge")).alias("receita_em_risco"),
         F.col("account_length").alias("tempo_subscrito"),
         F.col("custserv_calls").alias("total_chamadas_suporte"),
         F.col("churn").alias("desistencia"),
-        F.explode(F.array(*[F.lit(d) for d in days])).alias("data_referencia"),
+        each_day(activity_dates(calls, logs)).alias("data_referencia"),
     )
     exposure = daily_exposure(logs)
     stats = daily_call_stats(calls)
@@ -458,7 +451,7 @@ def storm_cohort_rows(cdr: DataFrame, logs: DataFrame, start: str = "2026-01-28"
     day = F.to_date("timestamp_log")
     cohort = logs.where(
         F.col("phone_number").isNotNull() & (F.col("longitude") > meridian) & day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    ).select("phone_number")
+    ).select("phone_number").distinct()
     return cdr.join(cohort, "phone_number", "left_semi").select(
         "silver_row_id", "phone_number", "account_length", "custserv_calls", "churn", "day_charge", "eve_charge", "night_charge", "intl_charge"
     )
@@ -485,7 +478,7 @@ def tower_day_gaps(nq: DataFrame) -> DataFrame:
 
     The coverage audit compares the mart's rows with days x antennas; this
     lists the missing cells, which says which towers lost which days. The
-    mart's days (checked against the calendar bound) are expanded per antenna
+    mart's days are expanded per antenna
     with ``explode``, and the cells the mart holds are anti-joined away on the
     full (antenna, day) key, so the work is spread over both keys.
     """
@@ -493,15 +486,7 @@ def tower_day_gaps(nq: DataFrame) -> DataFrame:
         F.col("id_antena_conectada").isNotNull() & F.col("data_hora").isNotNull()
     )
     days = cells.select("data_hora").distinct()
-    n = days.count()
-    if n > MAX_CALENDAR_DAYS:
-        raise MartGuardError(f"{n} mart days exceed the calendar bound {MAX_CALENDAR_DAYS}")
-    if n == 0:
-        return cells.limit(0)
-    day_list = [r.data_hora for r in days.collect()]
-    spine = cells.select("id_antena_conectada").distinct().select(
-        "id_antena_conectada", F.explode(F.array(*[F.lit(d).cast("timestamp_ntz") for d in day_list])).alias("data_hora")
-    )
+    spine = cells.select("id_antena_conectada").distinct().select("id_antena_conectada", each_day(days).alias("data_hora"))
     return spine.join(cells.distinct(), ["id_antena_conectada", "data_hora"], "left_anti")
 
 

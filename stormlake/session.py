@@ -61,7 +61,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach"
             )
         configured = tempfile.mkdtemp(prefix="stormlake-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).removeprefix("file:")
 

@@ -23,25 +23,21 @@ def write_daily(
     Dynamic partition overwrite replaces only the days present in ``df``.
     A ``loaded_at`` stamp is added as ``_ingested_at`` when given.
     """
-    spark = df.sparkSession
     out = df.withColumn("_day", day).drop("landing_day").withColumnRenamed("_day", "day").where(F.col("day").isNotNull())
     if loaded_at is not None:
         out = out.withColumn("_ingested_at", F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = out.repartition("day").write.mode("overwrite").partitionBy("day")
-        if fmt == "csv":
-            writer.option("header", True).option("sep", sep).csv(path)
-        else:
-            writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # rebalancing keeps days together but cuts a large one into several tasks
+    writer = out.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+    if fmt == "csv":
+        writer.options(header=True, sep=sep, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    else:
+        writer.parquet(path)
 
 
 def read_daily_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read day folders written by ``write_daily`` back, every cell as text."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    # a cell without quotes is read as the null mark, which no text holds, so "" stays an empty text
+    return spark.read.options(header=True, sep=sep, escape='"', multiLine=True, inferSchema=False, nullValue="\x01").csv(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlake.functions.cleaning import clip, exact_mean, parse_iso_instant, strip_ws
+from stormlake.functions.cleaning import clip, exact_mean, parse_iso_instant, strip_ws, utc_hour
 from stormlake.functions.technology import classify
 
 UTC = dt.timezone.utc
@@ -258,7 +258,7 @@ def refresh_cutoff(as_of: dt.datetime, days: int = REFRESH_DAYS) -> dt.datetime:
 
 def hourly_rollup(clean: DataFrame, updated_at: Column) -> DataFrame:
     """Tumbling UTC hour x network type: count, mean RSRP and SINR, poor-signal count."""
-    return clean.groupBy(F.date_trunc("hour", F.col("event_time")).alias("bucket_hour"), "network_type").agg(
+    return clean.groupBy(utc_hour(F.col("event_time")).alias("bucket_hour"), "network_type").agg(
         F.count(F.lit(1)).alias("event_count"),
         exact_mean(F.col("rsrp")).alias("avg_rsrp"),
         exact_mean(F.col("sinr")).alias("avg_sinr"),
@@ -312,7 +312,7 @@ def scheduled_sync_hourly(
     visible = msgs.join(runs, "event_id").where(F.col("_pub") <= F.col("_run"))
     bronze = dedup_with_run(visible)
     clean = cleanse(bronze)
-    bucket = F.date_trunc("hour", F.col("event_time"))
+    bucket = utc_hour(F.col("event_time"))
     # last run t with hour(t) - days <= bucket, i.e. t < bucket + days + 1 hour
     limit_us = F.unix_micros(bucket) + F.lit(days * day_us + hour_us)
     last_rebuild = F.least(

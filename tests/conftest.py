@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 import time
 
 import pytest
@@ -19,10 +18,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(app="stormlake-tests", cores=4, shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stormlake-test-ckpt-"))
-    yield session
+    yield local_session(app="stormlake-tests", cores=4, shuffle_partitions=4)
 
 
 @pytest.fixture()
