@@ -103,7 +103,7 @@ def round_half_away(c: Column, places: int = 2) -> Column:
     return F.signum(c) * F.floor(F.abs(c) * scale + 0.5) / scale + F.lit(0.0)
 
 
-# Means are taken over values scaled to integers of this many parts per unit: integer
+# Rounded means are taken over values scaled to integers of this many parts per unit: integer
 # sums are exact in any order, so a mean does not depend on how rows are partitioned.
 MEAN_SCALE = 1_000_000
 
@@ -113,9 +113,9 @@ def _scaled(c: Column) -> Column:
 
 
 def exact_mean(c: Column) -> Column:
-    """Aggregate mean of non-null values, independent of summation order (values kept to 1e-6)."""
+    """Aggregate mean of non-null values as they are; decimal sums make it independent of summation order."""
     n = F.count(c)
-    return F.when(n > 0, F.sum(_scaled(c)).cast("double") / n.cast("double") / float(MEAN_SCALE))
+    return F.when(n > 0, F.sum(c.cast("decimal(38,18)")).cast("double") / n.cast("double"))
 
 
 def exact_rounded_mean(c: Column, places: int = 2) -> Column:

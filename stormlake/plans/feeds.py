@@ -162,7 +162,8 @@ def parse_check(check: Check, raw: Column) -> tuple[Column, Column]:
         return value, ~cl.is_missing(raw) & value.isNull()
     value, destroyed = cl.parse_number(raw, check.strip)
     if check.kind in ("int", "bigint"):
-        return cl.to_integer(value, check.kind), destroyed
+        whole = cl.to_integer(value, check.kind)
+        return whole, ~cl.is_missing(raw) & whole.isNull()  # a number too large for its column is lost as well
     return value, destroyed
 
 

@@ -55,24 +55,29 @@ def quarantine_id(feed: Column, source_file: Column, line: Column) -> Column:
 
 
 def write_quarantine(rejected: DataFrame, raw_columns: list[str], raw_path: str, audit_path: str, loaded_at: dt.datetime) -> int:
-    """Append raw cells and audit rows of rejected rows whose id is not stored yet; returns rows added."""
+    """Append raw cells and audit rows of rejected rows whose id is not stored yet; returns audit rows added.
+
+    Each table is checked against its own ids, so a run that broke off between
+    the two is completed by the next one.
+    """
     spark = rejected.sparkSession
     keyed = rejected.withColumn("row_id", quarantine_id(F.col("feed"), F.col("source_file"), F.col("line_number")))
-    if path_exists(spark, audit_path):
-        fresh = keyed.join(spark.read.parquet(audit_path).select("row_id"), "row_id", "left_anti")
-    else:
-        fresh = keyed
-    fresh = pin(fresh)
-    added = fresh.count()
-    if added:
-        fresh.select("row_id", *[F.col(f"raw_{c}").alias(c) for c in raw_columns]).write.mode("append").parquet(raw_path)
-        fresh.select(
-            "row_id",
-            "line_number",
-            "source_file",
-            "feed",
-            F.col("bad_columns"),
-            F.concat(F.lit("destroyed columns: "), F.array_join("bad_columns", ", ")).alias("error_description"),
-            F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("loaded_at"),
-        ).write.mode("append").parquet(audit_path)
+    raw = keyed.select("row_id", *[F.col(f"raw_{c}").alias(c) for c in raw_columns])
+    audit = keyed.select(
+        "row_id",
+        "line_number",
+        "source_file",
+        "feed",
+        F.col("bad_columns"),
+        F.concat(F.lit("destroyed columns: "), F.array_join("bad_columns", ", ")).alias("error_description"),
+        F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("loaded_at"),
+    )
+    added = 0
+    for rows, path in ((raw, raw_path), (audit, audit_path)):
+        if path_exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("row_id"), "row_id", "left_anti")
+        rows = pin(rows)
+        added = rows.count()
+        if added:
+            rows.write.mode("append").parquet(path)
     return added

@@ -31,7 +31,6 @@ NUMBER_FIELDS = ("rsrp", "sinr", "latitude", "longitude")
 # Every field is read as text so that quoted numbers survive; numbers are parsed afterwards.
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in ("event_id", "phone_number", "device_id", "network_type", "rsrp", "sinr", "latitude", "longitude", "event_time")]
-    + [T.StructField("_corrupt", T.StringType())]
 )
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -115,12 +114,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     marks payloads that are a valid JSON object. Anything else decodes to
     nine nulls.
     """
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    obj = F.ltrim(F.col("payload")).startswith("{")
-    m = messages.withColumn("_p", parsed)
-    ok = obj & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
-    cols = {f: F.when(ok, F.col(f"_p.{f}")) for f in TEXT_FIELDS}
-    cols.update({f: F.when(ok, _number(F.col(f"_p.{f}"))) for f in NUMBER_FIELDS})
+    # the parser stops after the first value, so a field behind the payload shows that nothing else follows it
+    framed = F.concat(F.lit('{"message":'), "payload", F.lit(',"complete":true}'))
+    schema = T.StructType([T.StructField("message", PAYLOAD_SCHEMA), T.StructField("complete", T.BooleanType()), T.StructField("_corrupt", T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    m = messages.withColumn("_p", F.from_json(framed, schema, options))
+    ok = F.col("_p.message").isNotNull() & F.col("_p.complete") & F.col("_p._corrupt").isNull()
+    cols = {f: F.when(ok, F.col(f"_p.message.{f}")) for f in TEXT_FIELDS}
+    cols.update({f: F.when(ok, _number(F.col(f"_p.message.{f}"))) for f in NUMBER_FIELDS})
     return m.select(
         "msg_offset",
         "publish_time",
@@ -270,6 +271,11 @@ def hourly_signal(clean: DataFrame, as_of: dt.datetime) -> DataFrame:
     return hourly_rollup(clean, ts_lit(as_of)).select(*HOURLY_COLUMNS)
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC day of an instant, as days since 1970."""
+    return F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int")
+
+
 def refresh_hourly(previous: DataFrame | None, clean: DataFrame, as_of: dt.datetime, days: int = REFRESH_DAYS) -> DataFrame:
     """Hourly table after rebuilding buckets at or after the cutoff; older buckets stay frozen."""
     cutoff = ts_lit(refresh_cutoff(as_of, days))

@@ -1,8 +1,9 @@
 """Event tables on storage and the steps that maintain them.
 
 Tables are Parquet folders under one root: ``bronze`` and ``clean`` grow by
-appends only (insert-only merges), ``cursors`` and ``hourly`` are small and
-rewritten whole, ``metrics`` collects one row per step run. Plain Parquet
+appends only (insert-only merges), ``hourly`` has a folder per UTC day of which
+only the changed ones are rewritten, ``cursors`` is small and rewritten whole,
+``metrics`` collects one row per step run. Plain Parquet
 has no transactions, so a rewrite is materialised in the checkpoint folder
 before it replaces the old files, and there must be a single writer.
 """
@@ -67,6 +68,15 @@ class EventStore:
         fixed = pin(conform(df, SCHEMAS[name]))
         fixed.write.mode("overwrite").parquet(self.path(name))
 
+    def replace_days(self, df: DataFrame) -> None:
+        """Rewrite the days of the hourly table that ``df`` holds; the files of all other days stay.
+
+        New files take the place of a day's old ones only when all of them are written.
+        """
+        fixed = pin(conform(df, SCHEMAS["hourly"]))
+        days = fixed.withColumn("utc_day", ev.utc_day(F.col("bucket_hour")))
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("utc_day").parquet(self.path("hourly"))
+
     def seed(self, name: str, df: DataFrame) -> None:
         self.replace(name, df)
 
@@ -130,7 +140,7 @@ class EventStore:
         rows_before = before.count()
         deleted = before.where(F.col("bucket_hour") >= cutoff).count()
         after = ev.refresh_hourly(before, self.read("clean"), as_of, days)
-        self.replace("hourly", after)
+        self.replace_days(after.where(ev.utc_day(F.col("bucket_hour")) >= ev.utc_day(cutoff)))
         total = self.read("hourly").count()
         inserted = total - (rows_before - deleted)
         counts = dict(in_window=inserted, clean=inserted, new=inserted, inserted=inserted, deleted=deleted, rows_before=rows_before, rows_after=total)

@@ -113,8 +113,10 @@ def stream_hourly(spark: SparkSession, store: EventStore, lateness: str = "7 day
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updated = batch.withColumn("updated_at", F.current_timestamp())
-        kept = store.read("hourly").join(updated.select("bucket_hour", "network_type"), ["bucket_hour", "network_type"], "left_anti")
-        store.replace("hourly", kept.unionByName(updated.select(*ev.HOURLY_COLUMNS)))
+        day = ev.utc_day(F.col("bucket_hour")).alias("day")
+        same_days = store.read("hourly").withColumn("day", day).join(updated.select(day).distinct(), "day", "left_semi").drop("day")
+        kept = same_days.join(updated.select("bucket_hour", "network_type"), ["bucket_hour", "network_type"], "left_anti")
+        store.replace_days(kept.unionByName(updated.select(*ev.HOURLY_COLUMNS)))
 
     _run(agg.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(store.root, "_checkpoints", "hourly"))
 

@@ -129,3 +129,8 @@ def test_one_hot_has_exactly_one_flag(spark):
     flags = tech.one_hot(tech.classify(F.col("v"), "log"), tech.LOG_LABELS, "f_")
     total = sum(F.col(k).cast("int") for k in flags)
     assert {r[0] for r in df.withColumns(flags).select(total).collect()} == {1}
+
+
+def test_means_keep_every_decimal(spark):
+    df = spark.createDataFrame([(0.1234567891,), (0.1234567893,), (None,)], "x double")
+    assert df.select(cl.exact_mean(F.col("x"))).first()[0] == pytest.approx(0.1234567892, abs=1e-15)

@@ -151,3 +151,29 @@ def test_stream_event_rate_matches_batch(spark, data_dir):
     s = Q.stream_event_rate(spark, base)
     b = Q.event_rate(spark, base)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_only_whole_valid_objects_decode(spark):
+    # made-up topic messages
+    t = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    good = ["\n " + payload(0), payload(1) + " \n"]
+    bad = ["{'event_id': 'EVT_2'}", payload(3) + " more", payload(4) + payload(5), '{"event_id": "EVT_6", "rsrp": NaN}', "null", "7", ""]
+    df = ev.decode_messages(messages(spark, [(i, 0, t, p) for i, p in enumerate(good + bad)]))
+    assert {r.msg_offset for r in df.where("_decodable").collect()} == {0, 1}
+    assert df.where("event_id is not null").count() == 2
+
+
+def test_a_refresh_leaves_the_files_of_frozen_days_alone(spark):
+    store = EventStore(spark, scratch_path(spark, "test-hourly"))
+    days = [dt.datetime(2026, 1, 10, 5, tzinfo=UTC), dt.datetime(2026, 1, 20, 5, tzinfo=UTC)]
+    rows = [(1, 0, d, payload(d.day, time=d.isoformat())) for d in days]
+    store.append("clean", ev.cleanse(ev.land(store.read("bronze"), ev.dedup_landing_batch(ev.decode_messages(messages(spark, rows))), days[1], "run")))
+    store.rollup(days[0] + dt.timedelta(hours=1))
+
+    def files():
+        return {r.utc_day: r.file for r in spark.read.parquet(store.path("hourly")).select("utc_day", F.input_file_name().alias("file")).collect()}
+
+    before = files()
+    store.rollup(days[1] + dt.timedelta(hours=1))
+    after = files()
+    assert len(before) == 2 and [before[d] == after[d] for d in sorted(before)] == [True, False]

@@ -1,12 +1,15 @@
 """Row conservation, quarantine and the loss breaker of the silver cleaners."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stormlake import queries as Q
 from stormlake.plans import silver
-from stormlake.plans.feeds import FEEDS
+from stormlake.plans.feeds import FEEDS, Check, parse_check
 from stormlake.plans.layers import SilverLayer
+from stormlake.sources.sinks import write_quarantine
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -60,3 +63,18 @@ def test_quarantine_appends_each_row_once(spark, data_dir, tmp_path):
     assert first == again
     assert first["quarantine_audit"] == Q.quarantine_audit(spark, f"{data_dir}/sf0.001").count()
     assert first["silver_towers"] == Q.silver_towers(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_a_number_too_large_for_its_column_is_destroyed(spark):
+    df = spark.createDataFrame([("3000000000",), ("12",), ("",)], "x string")
+    value, destroyed = parse_check(Check("x", "x", "int"), F.col("x"))
+    assert [tuple(r) for r in df.select(value, destroyed).collect()] == [(None, True), (12, False), (None, False)]
+
+
+def test_quarantine_completes_a_run_that_broke_off(spark, tmp_path):
+    rejected = spark.createDataFrame([("cdr", "a.csv", 2, ["churn"], "maybe"), ("cdr", "a.csv", 3, ["churn"], "2")], "feed string, source_file string, line_number bigint, bad_columns array<string>, raw_churn string")
+    raw, audit, later = str(tmp_path / "raw"), str(tmp_path / "audit"), str(tmp_path / "audit_after_break")
+    at = dt.datetime(2026, 2, 1)
+    assert write_quarantine(rejected, ["churn"], raw, audit, at) == 2
+    assert write_quarantine(rejected, ["churn"], raw, later, at) == 2  # as if the first run had stopped before its audit rows
+    assert spark.read.parquet(raw).count() == spark.read.parquet(later).count() == 2
