@@ -163,6 +163,15 @@ def enforce_guards(guards: DataFrame) -> None:
         raise MartGuardError(f"mart inputs failed checks: {', '.join(failed)}")
 
 
+def require_filled(mart: DataFrame, columns: list[str]) -> DataFrame:
+    """The finished mart, unless it has rows but one of its core columns is null in all of them."""
+    filled = mart.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in columns]).first()
+    empty = [c for c in columns if filled["_rows"] and not filled[c]]
+    if empty:
+        raise MartGuardError(f"mart columns without any value: {', '.join(empty)}")
+    return mart
+
+
 # ---------------------------------------------------------------- tower-day mart
 
 NQ_SCHEMA = T.StructType(
@@ -272,7 +281,7 @@ def network_quality_daily(
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("telefones_sucesso", "telefones_falha", "telefones_sem_teste")],
         )
     )
-    out = with_row_id(body, sort_key("_day", "_tower_id"), "gold_row_id")
+    out = require_filled(with_row_id(body, sort_key("_day", "_tower_id"), "gold_row_id"), ["id_antena_conectada", "estado_antena", "distancia_antena_m"])
     extra = [F.col("_tower_id").alias("tower_row_id")] if keep_tower_id else []
     return out.select(*[f.name for f in NQ_SCHEMA.fields], *extra)
 
@@ -345,7 +354,7 @@ def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards:
             "desistencia",
         )
     )
-    out = with_row_id(joined, sort_key("data_referencia", "telefone"), "gold_row_id")
+    out = require_filled(with_row_id(joined, sort_key("data_referencia", "telefone"), "gold_row_id"), ["telefone", "data_referencia", "desistencia"])
     return out.select(*[f.name for f in CR_SCHEMA.fields])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from stormlake.functions.cleaning import parse_iso_instant, utc_hour
-from stormlake.plans.marts import MartGuardError, each_day, enforce_guards
+from stormlake.plans.marts import MartGuardError, each_day, enforce_guards, require_filled
 from stormlake.sources.sinks import read_daily_csv, write_daily
 
 import pytest
@@ -37,6 +37,13 @@ def test_any_failed_check_stops_a_mart(spark):
     enforce_guards(checks.where("passed"))
 
 
+def test_a_mart_with_an_empty_core_column_is_refused(spark):
+    mart = spark.createDataFrame([(1, None), (None, None)], "a int, b int")
+    assert require_filled(mart, ["a"]) is mart and require_filled(mart.limit(0), ["a", "b"]).isEmpty()
+    with pytest.raises(MartGuardError, match="b"):
+        require_filled(mart, ["a", "b"])
+
+
 def test_each_day_gives_every_customer_every_day(spark):
     days = spark.createDataFrame([("2026-01-28",), ("2026-01-29",), ("2026-01-28",)], "d string").select(F.to_date("d").alias("d"))
     assert spark.range(3).select("id", each_day(days).alias("d")).count() == 6
