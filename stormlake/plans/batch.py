@@ -40,9 +40,10 @@ def rebuild(spark: SparkSession, base: str, warehouse: str, loaded_at: dt.dateti
     written: dict[str, str] = {}
     builders = (("silver_cdr", CDR, "cdr"), ("silver_network_logs", NETWORK_LOGS, "logs"), ("silver_call_tests", CALL_TESTS, "calls"), ("silver_towers", TOWERS, "towers"))
     for table, spec, attr in builders:
+        cells = layer.cells(spec)
         df = getattr(layer, attr)  # runs the loss breaker; raises before anything of this feed is written
         sinks.write_quarantine(
-            silver.quarantine_rows(layer.cells(spec), spec),
+            silver.quarantine_rows(cells, spec),
             list(spec.raw_columns),
             path(f"{spec.feed}_quarantine_raw"),
             path("quarantine_audit"),

@@ -1,9 +1,9 @@
 """Lazy access to the silver layer built from a folder of landed tables.
 
-A feed's parsed cells are pinned once in the checkpoint folder, so the loss
-check, quarantine and the silver table all read one cleaned copy instead of
-re-parsing the raw text. Each silver table is built at most once per
-``SilverLayer``; its gap-free ids pin it as well.
+Parsing is the dearest step, so a feed is parsed once and its typed cells are
+pinned in the checkpoint folder; the raw text is stored beside them only for
+jobs that report it. Jobs that show no ids take ``rows``, which are neither
+sorted nor stored again. The numbered tables are built at most once each.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormlake.plans import silver
 from stormlake.plans.feeds import CALL_TESTS, CDR, NETWORK_LOGS, TOWERS, FeedSpec
+from stormlake.plans.marts import FACT_CARRY
 from stormlake.session import configure, pin
 
 
@@ -23,24 +25,45 @@ class SilverLayer:
         self.spark = spark
         self.base = base
         self._cells: dict[str, DataFrame] = {}
+        self._typed: dict[str, DataFrame] = {}
 
     def cells(self, spec: FeedSpec) -> DataFrame:
+        """Every landed row of a feed: raw text, typed cells and what was destroyed."""
         if spec.feed not in self._cells:
             self._cells[spec.feed] = pin(silver.feed_cells(self.spark, self.base, spec))
         return self._cells[spec.feed]
 
+    def rows(self, spec: FeedSpec) -> DataFrame:
+        """Silver rows of a feed without ids, after its loss check."""
+        if spec.feed not in self._typed:
+            typed = self._cells.get(spec.feed)
+            if typed is None:
+                typed = pin(silver.feed_cells(self.spark, self.base, spec).drop(*[f"raw_{c}" for c in spec.raw_columns]))
+            silver.enforce_loss_limit(silver.loss_report(typed, spec))
+            self._typed[spec.feed] = typed
+        return silver.silver_rows(self._typed[spec.feed], spec)
+
     @cached_property
     def cdr(self) -> DataFrame:
-        return silver.silver_cdr_from_cells(self.cells(CDR))
+        return silver.numbered(self.rows(CDR), CDR)
 
     @cached_property
     def logs(self) -> DataFrame:
-        return silver.silver_logs_from_cells(self.cells(NETWORK_LOGS))
+        return silver.numbered(self.rows(NETWORK_LOGS), NETWORK_LOGS)
 
     @cached_property
     def calls(self) -> DataFrame:
-        return silver.silver_call_tests_from_cells(self.cells(CALL_TESTS))
+        return silver.numbered(self.rows(CALL_TESTS), CALL_TESTS)
 
     @cached_property
     def towers(self) -> DataFrame:
-        return silver.silver_towers_from_cells(self.cells(TOWERS))
+        return silver.numbered(self.rows(TOWERS), TOWERS)
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        """What the marts read of the radio logs, with ids that are unique but follow no order.
+
+        The ids stay the same at every use, as they number the pinned cells where these lie.
+        """
+        rows = self.rows(NETWORK_LOGS).select("latitude", "longitude", *FACT_CARRY)
+        return rows.withColumn("silver_row_id", F.monotonically_increasing_id())

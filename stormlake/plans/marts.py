@@ -17,6 +17,7 @@ from stormlake.operators.dedup import latest_snapshot, snapshot_day
 from stormlake.operators.geo import nearest
 from stormlake.operators.rowid import sort_key, with_row_id
 from stormlake.plans.silver import TOWER_KEY
+from stormlake.session import pin
 
 STORM_MERIDIAN = -8.80
 BROADCAST_ROWS = 2_000_000
@@ -201,6 +202,10 @@ NQ_SCHEMA = T.StructType(
 GATES = {"rsrp": (-140.0, -44.0), "rsrq": (-50.0, 30.0), "sinr": (-30.0, 80.0), "downlink_mbps": (0.0, 5000.0)}
 
 
+def _mart_columns(schema: T.StructType, numbered: bool) -> list[str]:
+    return [n for n in schema.names if numbered or n != "gold_row_id"]
+
+
 def _gated_mean(c: str) -> F.Column:
     lo, hi = GATES[c]
     return exact_rounded_mean(F.when(F.col(c).between(lo, hi), F.col(c)))
@@ -213,11 +218,13 @@ def network_quality_daily(
     guards: DataFrame | None = None,
     keep_tower_id: bool = False,
     facts: DataFrame | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """One row per located tower snapshot with attributed radio means and phone outcomes.
 
     ``keep_tower_id`` keeps the snapshot's silver id as ``tower_row_id``;
-    ``facts`` may pass in already computed attributed log facts.
+    ``facts`` may pass in already computed attributed log facts. Without
+    ``numbered`` the rows have no ``gold_row_id``, which saves sorting them.
     """
     spark = logs.sparkSession
     if guards is not None:
@@ -229,7 +236,7 @@ def network_quality_daily(
     if bad_dates:
         raise MartGuardError(f"unparseable snapshot_date values: {[r.snapshot_date for r in bad_dates]}")
     if logs.isEmpty():
-        empty = spark.createDataFrame([], NQ_SCHEMA)
+        empty = spark.createDataFrame([], NQ_SCHEMA).select(*_mart_columns(NQ_SCHEMA, numbered))
         return empty.withColumn("tower_row_id", F.lit(None).cast("bigint")) if keep_tower_id else empty
 
     facts = facts if facts is not None else log_tower_day_facts(logs, towers)
@@ -281,9 +288,10 @@ def network_quality_daily(
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("telefones_sucesso", "telefones_falha", "telefones_sem_teste")],
         )
     )
-    out = require_filled(with_row_id(body, sort_key("_day", "_tower_id"), "gold_row_id"), ["id_antena_conectada", "estado_antena", "distancia_antena_m"])
+    built = with_row_id(body, sort_key("_day", "_tower_id"), "gold_row_id") if numbered else pin(body)
+    out = require_filled(built, ["id_antena_conectada", "estado_antena", "distancia_antena_m"])
     extra = [F.col("_tower_id").alias("tower_row_id")] if keep_tower_id else []
-    return out.select(*[f.name for f in NQ_SCHEMA.fields], *extra)
+    return out.select(*_mart_columns(NQ_SCHEMA, numbered), *extra)
 
 
 # ---------------------------------------------------------------- customer-day mart
@@ -309,12 +317,14 @@ def each_day(days: DataFrame) -> Column:
     return F.explode(days.agg(F.array_sort(F.collect_set(days.columns[0]))).scalar())
 
 
-def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards: DataFrame | None = None) -> DataFrame:
+def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """Every customer on every active day, with exposure, revenue at stake, drops and voice quality.
 
     The calendar is a handful of dates, expanded per customer with
     ``explode`` rather than a join; the daily facts are aggregated to
-    (phone, day) and joined on exactly that key.
+    (phone, day) and joined on exactly that key. Without ``numbered`` the rows
+    have no ``gold_row_id`` and are neither sorted nor stored; the checks of
+    the inputs then stand for those of the finished mart.
     """
     if guards is not None:
         enforce_guards(guards)
@@ -354,6 +364,8 @@ def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards:
             "desistencia",
         )
     )
+    if not numbered:
+        return joined
     out = require_filled(with_row_id(joined, sort_key("data_referencia", "telefone"), "gold_row_id"), ["telefone", "data_referencia", "desistencia"])
     return out.select(*[f.name for f in CR_SCHEMA.fields])
 

@@ -7,6 +7,9 @@ dedup and clipping -> gap-free ``silver_row_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from stormlake.functions import cleaning as cl
 from stormlake.functions import technology as tech
 from stormlake.operators.dedup import keep_last
 from stormlake.operators.rowid import sort_key, with_row_id
-from stormlake.plans.feeds import CALL_TESTS, CDR, FEEDS, NETWORK_LOGS, TOWERS, FeedSpec, clean_cells, destroyed_flag
+from stormlake.plans.feeds import CALL_TESTS, CDR, FEEDS_BY_NAME, NETWORK_LOGS, TOWERS, FeedSpec, clean_cells, destroyed_flag
 from stormlake.sources.tables import read_table
 
 LOSS_LIMIT = 0.05
@@ -64,13 +67,6 @@ def feed_cells(spark: SparkSession, base: str, spec: FeedSpec) -> DataFrame:
     return clean_cells(raw, spec)
 
 
-def accepted(cells: DataFrame, spec: FeedSpec, check: bool = True) -> DataFrame:
-    """Rows without destroyed cells, after the loss breaker has passed."""
-    if check:
-        enforce_loss_limit(loss_report(cells, spec))
-    return cells.where(F.size("bad_columns") == 0)
-
-
 def _read_order():
     return [F.col("src_file").desc(), F.col("src_line").desc()]
 
@@ -82,11 +78,8 @@ CDR_COLUMNS = [
 ]
 
 
-def silver_cdr_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
-    good = accepted(cells, CDR, check)
-    last = keep_last(good, ["phone_number"], _read_order())
-    body = last.select(*CDR_COLUMNS[1:])
-    return with_row_id(body, sort_key("phone_number"), "silver_row_id").select(*CDR_COLUMNS)
+def _cdr_rows(good: DataFrame) -> DataFrame:
+    return keep_last(good, ["phone_number"], _read_order())
 
 
 LOG_COLUMNS = [
@@ -97,20 +90,17 @@ LOG_COLUMNS = [
 ]
 
 
-def silver_logs_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
-    good = accepted(cells, NETWORK_LOGS, check)
+def _log_rows(good: DataFrame) -> DataFrame:
     located = good.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     timed = located.where(F.col("timestamp_log").isNotNull())
     cls = tech.classify(F.col("network_type"), "log")
-    typed = timed.withColumns(tech.one_hot(cls, tech.LOG_LABELS, "nt_ohe_")).withColumns(
+    return timed.withColumns(tech.one_hot(cls, tech.LOG_LABELS, "nt_ohe_")).withColumns(
         {
             "rsrp": cl.clip(F.col("rsrp"), -140.0, -60.0),
             "rsrq": cl.clip(F.col("rsrq"), -30.0, 2.0),
             "sinr": cl.clip(F.col("sinr"), -25.0, 25.0),
         }
     )
-    order = sort_key("timestamp_log", "phone_number", "src_file", "src_line")
-    return with_row_id(typed, order, "silver_row_id").select(*LOG_COLUMNS)
 
 
 CALL_COLUMNS = [
@@ -119,14 +109,13 @@ CALL_COLUMNS = [
 ]
 
 
-def silver_call_tests_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
-    good = accepted(cells, CALL_TESTS, check).where(F.col("date_of_test").isNotNull())
+def _call_test_rows(good: DataFrame) -> DataFrame:
     cls = tech.classify(F.col("technology"), "call")
-    typed = good.withColumn("result", cl.flag_tokens(F.col("result"), cl.RESULT_TRUE)).withColumns(
+    typed = good.where(F.col("date_of_test").isNotNull()).withColumn("result", cl.flag_tokens(F.col("result"), cl.RESULT_TRUE)).withColumns(
         tech.one_hot(cls, tech.CALL_LABELS, "tech_ohe_")
     )
     last = keep_last(typed, ["date_of_test", "phone_number"], _read_order())
-    clipped = last.withColumns(
+    return last.withColumns(
         {
             "signal_dbm": cl.clip(F.col("signal_dbm"), -140.0, -30.0),
             "mos": cl.clip(F.col("mos"), 1.0, 5.0),
@@ -134,8 +123,6 @@ def silver_call_tests_from_cells(cells: DataFrame, check: bool = True) -> DataFr
             "distance_from_site_m": cl.clip(F.col("distance_from_site_m"), lo=0.0),
         }
     )
-    order = sort_key("date_of_test", "phone_number")
-    return with_row_id(clipped, order, "silver_row_id").select(*CALL_COLUMNS)
 
 
 TOWER_KEY = ["mcc", "net", "area", "cell", "unit"]
@@ -145,14 +132,13 @@ TOWER_COLUMNS = [
 ]
 
 
-def silver_towers_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
-    good = accepted(cells, TOWERS, check)
+def _tower_rows(good: DataFrame) -> DataFrame:
     cls = tech.classify(F.col("radio"), "tower")
     typed = good.withColumn("status", cl.flag_tokens(F.col("status"), cl.STATUS_TRUE)).withColumns(
         tech.one_hot(cls, tech.TOWER_LABELS, "radio_ohe_")
     )
     last = keep_last(typed, ["snapshot_date", *TOWER_KEY], _read_order())
-    clipped = last.withColumns(
+    return last.withColumns(
         {
             "lat": cl.clip(F.col("lat"), 38.0, 42.0),
             "lon": cl.clip(F.col("lon"), -10.0, -7.0),
@@ -160,21 +146,43 @@ def silver_towers_from_cells(cells: DataFrame, check: bool = True) -> DataFrame:
             "average_signal": cl.clip(F.col("average_signal"), -140.0, 0.0),
         }
     )
-    order = sort_key(*TOWER_KEY, "snapshot_date")
-    return with_row_id(clipped, order, "silver_row_id").select(*TOWER_COLUMNS)
 
 
-BUILDERS = {
-    "cdr": silver_cdr_from_cells,
-    "network_logs": silver_logs_from_cells,
-    "call_tests": silver_call_tests_from_cells,
-    "towers": silver_towers_from_cells,
+@dataclass(frozen=True)
+class SilverTable:
+    """How a feed's accepted cells become silver rows, and the order that numbers them."""
+
+    rows: Callable[[DataFrame], DataFrame]
+    columns: list[str]
+    order: list[str]
+
+
+SILVER_TABLES = {
+    CDR.feed: SilverTable(_cdr_rows, CDR_COLUMNS, ["phone_number"]),
+    NETWORK_LOGS.feed: SilverTable(_log_rows, LOG_COLUMNS, ["timestamp_log", "phone_number", "src_file", "src_line"]),
+    CALL_TESTS.feed: SilverTable(_call_test_rows, CALL_COLUMNS, ["date_of_test", "phone_number"]),
+    TOWERS.feed: SilverTable(_tower_rows, TOWER_COLUMNS, [*TOWER_KEY, "snapshot_date"]),
 }
 
 
-def build_silver(spark: SparkSession, base: str, feed: str, check: bool = True) -> DataFrame:
-    spec = {f.feed: f for f in FEEDS}[feed]
-    return BUILDERS[feed](feed_cells(spark, base, spec), check)
+def silver_rows(cells: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Silver rows of a feed without ids: accepted rows only, typed, deduplicated and clipped."""
+    return SILVER_TABLES[spec.feed].rows(cells.where(F.size("bad_columns") == 0))
+
+
+def numbered(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The silver table: its rows with a gap-free ``silver_row_id``."""
+    table = SILVER_TABLES[spec.feed]
+    kept = rows.select(*dict.fromkeys([*table.columns[1:], *table.order]))
+    return with_row_id(kept, sort_key(*table.order), "silver_row_id").select(*table.columns)
+
+
+def build_silver(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    """The silver table of a feed, after its loss check."""
+    spec = FEEDS_BY_NAME[feed]
+    cells = feed_cells(spark, base, spec)
+    enforce_loss_limit(loss_report(cells, spec))
+    return numbered(silver_rows(cells, spec), spec)
 
 
 def quarantine_rows(cells: DataFrame, spec: FeedSpec) -> DataFrame:

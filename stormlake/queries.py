@@ -16,7 +16,7 @@ from stormlake.functions import technology as tech
 from stormlake.operators.dedup import distinct_with_copies
 from stormlake.operators.geo import filter_bbox, rescale
 from stormlake.plans import audits, batch, ingest, marts, scoring, silver
-from stormlake.plans.feeds import CDR, FEEDS
+from stormlake.plans.feeds import CALL_TESTS, CDR, FEEDS, NETWORK_LOGS, TOWERS
 from stormlake.plans.layers import SilverLayer
 from stormlake.session import scratch_path
 from stormlake.sources import cells, sinks
@@ -163,33 +163,34 @@ def log_tower_day_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def last_result_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of each phone's latest call test per day."""
-    return marts.last_result_per_day(SilverLayer(spark, base).calls)
+    return marts.last_result_per_day(SilverLayer(spark, base).rows(CALL_TESTS))
 
 
 def daily_call_stats(spark: SparkSession, base: str) -> DataFrame:
     """Failed tests and mean voice score per phone and day."""
-    return marts.daily_call_stats(SilverLayer(spark, base).calls)
+    return marts.daily_call_stats(SilverLayer(spark, base).rows(CALL_TESTS))
 
 
 def daily_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Per phone and day, whether any measurement lay east of the storm meridian."""
-    return marts.daily_exposure(SilverLayer(spark, base).logs)
+    return marts.daily_exposure(SilverLayer(spark, base).rows(NETWORK_LOGS))
 
 
 def activity_dates(spark: SparkSession, base: str) -> DataFrame:
     """Sorted days with any call test or radio measurement."""
     layer = SilverLayer(spark, base)
-    return marts.activity_dates(layer.calls, layer.logs)
+    return marts.activity_dates(layer.rows(CALL_TESTS), layer.rows(NETWORK_LOGS))
 
 
-def _nq(layer: SilverLayer, keep_tower_id: bool = False, facts: DataFrame | None = None) -> DataFrame:
-    guards = marts.input_guards(None, layer.logs, layer.calls, layer.towers)
-    return marts.network_quality_daily(layer.logs, layer.towers, layer.calls, guards, keep_tower_id, facts)
+def _nq(layer: SilverLayer, keep_tower_id: bool = False, facts: DataFrame | None = None, numbered: bool = True) -> DataFrame:
+    logs, calls = layer.measurements, layer.rows(CALL_TESTS)
+    guards = marts.input_guards(None, logs, calls, layer.towers)
+    return marts.network_quality_daily(logs, layer.towers, calls, guards, keep_tower_id, facts, numbered)
 
 
-def _cr(layer: SilverLayer) -> DataFrame:
-    guards = marts.input_guards(layer.cdr, layer.logs, layer.calls, None)
-    return marts.churn_risk_daily(layer.cdr, layer.calls, layer.logs, guards)
+def _cr(layer: SilverLayer, numbered: bool = True) -> DataFrame:
+    cdr, calls, logs = layer.rows(CDR), layer.rows(CALL_TESTS), layer.rows(NETWORK_LOGS)
+    return marts.churn_risk_daily(cdr, calls, logs, marts.input_guards(cdr, logs, calls, None), numbered)
 
 
 def network_quality_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -205,13 +206,13 @@ def churn_risk_daily(spark: SparkSession, base: str) -> DataFrame:
 def storm_impact_executive(spark: SparkSession, base: str) -> DataFrame:
     """Day x zone executive view with the day-only join's fan-out."""
     layer = SilverLayer(spark, base)
-    return marts.storm_impact(_nq(layer), _cr(layer), fanout=True)
+    return marts.storm_impact(_nq(layer, numbered=False), _cr(layer, numbered=False), fanout=True)
 
 
 def storm_impact_uninflated(spark: SparkSession, base: str) -> DataFrame:
     """Day x zone executive view with plain totals."""
     layer = SilverLayer(spark, base)
-    return marts.storm_impact(_nq(layer), _cr(layer), fanout=False)
+    return marts.storm_impact(_nq(layer, numbered=False), _cr(layer, numbered=False), fanout=False)
 
 
 def towers_down(spark: SparkSession, base: str) -> DataFrame:
@@ -226,42 +227,42 @@ def tower_drop_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def tower_day_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Antenna-days missing from the tower-day mart: the cells a failing coverage audit lacks."""
-    return marts.tower_day_gaps(_nq(SilverLayer(spark, base)))
+    return marts.tower_day_gaps(_nq(SilverLayer(spark, base), numbered=False))
 
 
 def approx_tower_day_phones(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct attached phones per tower-day, with exact test totals."""
     layer = SilverLayer(spark, base)
-    facts = marts.log_tower_day_facts(layer.logs, layer.towers)
+    facts = marts.log_tower_day_facts(layer.measurements, layer.towers)
     return marts.approx_tower_day_phones(_nq(layer, keep_tower_id=True, facts=facts), facts)
 
 
 def storm_cohort_rows(spark: SparkSession, base: str) -> DataFrame:
     """Billing rows of customers measured east of the storm meridian during the outage."""
     layer = SilverLayer(spark, base)
-    return marts.storm_cohort_rows(layer.cdr, layer.logs)
+    return marts.storm_cohort_rows(layer.cdr, layer.rows(NETWORK_LOGS))
 
 
 def customer_storm_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: active and exposed days, drops and mean voice score over the span."""
-    return marts.customer_storm_summary(_cr(SilverLayer(spark, base)))
+    return marts.customer_storm_summary(_cr(SilverLayer(spark, base), numbered=False))
 
 
 def tower_outage_spans(spark: SparkSession, base: str) -> DataFrame:
     """Unbroken runs of down days per tower, and whether a repair followed."""
-    return marts.tower_outage_spans(SilverLayer(spark, base).towers)
+    return marts.tower_outage_spans(SilverLayer(spark, base).rows(TOWERS))
 
 
 def unattributed_logs(spark: SparkSession, base: str) -> DataFrame:
     """Per day, the located logs the tower-day mart loses for lack of a same-day snapshot."""
     layer = SilverLayer(spark, base)
-    return marts.unattributed_logs(layer.logs, marts.log_tower_day_facts(layer.logs, layer.towers))
+    return marts.unattributed_logs(layer.measurements, marts.log_tower_day_facts(layer.measurements, layer.towers))
 
 
 def mart_input_guards(spark: SparkSession, base: str) -> DataFrame:
     """Pre-build guards of both marts."""
     layer = SilverLayer(spark, base)
-    return marts.input_guards(layer.cdr, layer.logs, layer.calls, layer.towers)
+    return marts.input_guards(*map(layer.rows, (CDR, NETWORK_LOGS, CALL_TESTS, TOWERS)))
 
 
 def rescale_log_positions(spark: SparkSession, base: str) -> DataFrame:
@@ -296,17 +297,17 @@ def profile_bronze(spark: SparkSession, base: str) -> DataFrame:
 def audit_silver(spark: SparkSession, base: str) -> DataFrame:
     """Quality checks over the four silver tables."""
     layer = SilverLayer(spark, base)
-    return audits.audit_silver(layer.logs, layer.calls, layer.cdr, layer.towers)
+    return audits.audit_silver(*map(layer.rows, (NETWORK_LOGS, CALL_TESTS, CDR, TOWERS)))
 
 
 def audit_network_quality(spark: SparkSession, base: str) -> DataFrame:
     """Gold audit of the tower-day mart."""
-    return audits.audit_network_quality(_nq(SilverLayer(spark, base)))
+    return audits.audit_network_quality(_nq(SilverLayer(spark, base), numbered=False))
 
 
 def audit_churn(spark: SparkSession, base: str) -> DataFrame:
     """Gold audit of the customer-day mart."""
-    return audits.audit_churn(_cr(SilverLayer(spark, base)))
+    return audits.audit_churn(_cr(SilverLayer(spark, base), numbered=False))
 
 
 def contract_check_network_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -533,7 +534,7 @@ def batch_rebuild(spark: SparkSession, base: str, warehouse: str | None = None)
 def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
     """Per customer churn probability from exposure, drops, voice quality, support calls and charges."""
     layer = SilverLayer(spark, base)
-    return scoring.churn_propensity(layer.cdr, _cr(layer))
+    return scoring.churn_propensity(layer.rows(CDR), _cr(layer, numbered=False))
 
 
 def raw_to_bronze_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
