@@ -15,16 +15,18 @@ from dataclasses import dataclass, field
 from math import log, log2, sqrt
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormlake.llm.common import stored
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a run of 24 or more is found whole, a shorter one not at all
 KINDS = ("assign", "access", "hex", "format")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-#: Documents from which the formats are learned, at most, and the examples that a format takes.
-TRAINING_DOCUMENTS = 20_000
+#: Distinct examples that a format is learned from, at most.
 EXAMPLES = 400
 #: Chance of a symbol that a state has never seen, and bits a character by which a format must beat ordinary words.
 UNSEEN = 1e-4
@@ -180,29 +182,35 @@ def all_spans(text: str | None, formats: Formats) -> list[tuple[int, int, int, i
     return sorted(found + [(m.start(), 3, m.end(), m.start()) for m in _other_tokens(text or "", found) if formats.match(m[0])])
 
 
-def fit_formats(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> Formats:
-    """Learn credential formats from what the fixed patterns find in about ``bound`` documents at most.
+def fit_formats(docs: DataFrame) -> Formats:
+    """Learn credential formats from what the fixed patterns find in all documents.
 
-    Documents are drawn by a hash of their id, so every run learns the same.
+    Of each kind, and of ordinary tokens, the :data:`EXAMPLES` distinct ones with
+    the smallest hashes are taken. So a rare kind is learned however many
+    documents there are, and every run learns the same.
     """
-    total = docs.count()
-    share = min(1.0, bound / max(total, 1))
-    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least: dict[str, set[tuple[int, str]]] = {kind: set() for kind in ("", *KINDS[:3])}
+
+        def add(kind: str, value: str) -> None:
+            if len(value) <= 200:
+                least[kind].add((xxhash.xxh64_intdigest(value) >> 1, value))
+                if len(least[kind]) >= 10 * EXAMPLES:
+                    least[kind] = set(sorted(least[kind])[:EXAMPLES])
+
         for batch in batches:
-            rows = set()
             for text in batch["text"].dropna():
                 spans = pattern_spans(text)
-                rows |= {(KINDS[k], text[value:end]) for _, k, end, value in spans if end - value <= 200}
-                rows |= {("", m[0]) for i, m in enumerate(_other_tokens(text, spans)) if i < 2 and len(m[0]) <= 200}
-            yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
-
-    found = sample.mapInPandas(examples, "kind string, value string").distinct()
-    by_kind: dict[str, list[str]] = {}
-    for row in found.orderBy(F.xxhash64("value"), "value", "kind").limit(20 * EXAMPLES * len(KINDS)).collect():
-        by_kind.setdefault(row["kind"], []).append(row["value"])
-    return learn_formats({k: v[:EXAMPLES] for k, v in by_kind.items() if k}, by_kind.get("", []))
+                for _, k, end, value in spans:
+                    add(KINDS[k], text[value:end])
+                for m in _other_tokens(text, spans):
+                    add("", m[0])
+        yield pd.DataFrame([(kind, *x) for kind, found in least.items() for x in sorted(found)[:EXAMPLES]], columns=["kind", "hash", "value"])
+
+    found = stored(docs.select("text").mapInPandas(examples, "kind string, hash long, value string").distinct(), "credential-examples")
+    by_kind = {kind: [r["value"] for r in found.where(F.col("kind") == kind).orderBy("hash", "value").limit(EXAMPLES).collect()] for kind in ("", *KINDS[:3])}
+    return learn_formats({k: v for k, v in by_kind.items() if k}, by_kind[""])
 
 
 def secret_spans(text: Column, formats: Formats) -> Column:
