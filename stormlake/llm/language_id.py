@@ -18,12 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlake.llm.common import labelled_sample
+from stormlake.llm.common import labelled_sample, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Labelled documents to learn from, at most, and the most frequent (word, language) pairs that are kept.
+#: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 20_000
-MAX_WORDS = 200_000
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 #: Words whose votes a task remembers beside the known ones.
 REMEMBERED = 100_000
@@ -92,31 +91,28 @@ class Votes(dict):
         return votes
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """Number the keys, and give each its smoothed log frequency in every language."""
-    keys = {key: i for i, key in enumerate(sorted(counts))}
+def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """Number the keys of ``lang, key, n`` rows, and give each its smoothed log frequency in every language."""
+    rows, keys = pd.factorize(counts["key"], sort=True)
     table = np.full((len(keys), len(languages)), 0.5)
-    at = {language: i for i, language in enumerate(languages)}
-    for key, by_language in counts.items():
-        for language, n in by_language.items():
-            table[keys[key], at[language]] += n
-    return keys, np.log(table / table.sum(axis=0)).astype(np.float32)
-
-
-def build_model(counts: list[tuple[str, str, int]]) -> LanguageModel:
-    """A model from ``(language, word, count)`` rows."""
-    languages = sorted({language for language, _, _ in counts})
-    words: dict[str, Counter] = defaultdict(Counter)
-    grams: dict[str, Counter] = defaultdict(Counter)
-    for language, word, n in counts:
-        words[word][language] += n
-        marked = f" {word[:40]} "
-        for length in GRAM_LENGTHS:
-            for i in range(len(marked) - length + 1):
-                grams[marked[i : i + length]][language] += n
-    word_rows, word_votes = _log_frequencies(words, languages)
-    gram_rows, gram_votes = _log_frequencies(grams, languages)
-    return LanguageModel(languages, word_rows, gram_rows, word_votes, gram_votes)
+    np.add.at(table, (rows, pd.Index(languages).get_indexer(counts["lang"])), counts["n"])
+    return {key: i for i, key in enumerate(keys)}, np.log(table / table.sum(axis=0)).astype(np.float32)
+
+
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of counted words, as ``lang, key, n``."""
+    found: dict[str, Counter] = defaultdict(Counter)
+    for batch in batches:
+        for language, word, n in zip(batch["lang"], batch["key"], batch["n"]):
+            marked, grams = f" {word[:40]} ", found[language]
+            for length in GRAM_LENGTHS:
+                for i in range(len(marked) - length + 1):
+                    grams[marked[i : i + length]] += n
+    yield _rows(found)
+
+
+def _rows(found: dict[str, Counter]) -> pd.DataFrame:
+    return pd.DataFrame([(language, key, n) for language, c in found.items() for key, n in c.items()], columns=["lang", "key", "n"])
 
 
 def fit_languages(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -127,12 +123,17 @@ def fit_languages(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageM
             found: dict[str, Counter] = defaultdict(Counter)
             for text, language in zip(batch["text"], batch["label"]):
                 found[language].update(LETTERS.findall((text or "").lower()))
-            yield pd.DataFrame([(language, word, n) for language, c in found.items() for word, n in c.items()], columns=["lang", "word", "n"])
+            yield _rows(found)
 
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", bound).where("text is not null")
-    counts = sample.select("text", "label").mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "lang", "word").limit(MAX_WORDS).collect()
-    return build_model([(r["lang"], r["word"], r["n"]) for r in rows])
+    schema, total = "lang string, key string, n long", F.sum("n").alias("n")
+    words = stored(sample.select("text", "label").mapInPandas(count, schema).groupBy("lang", "key").agg(total), "language-words")
+    grams = words.mapInPandas(_count_grams, schema).groupBy("lang", "key").agg(total)
+    counted = words.toPandas()
+    languages = sorted(counted["lang"].unique())
+    word_rows, word_votes = _log_frequencies(counted, languages)
+    gram_rows, gram_votes = _log_frequencies(grams.toPandas(), languages)
+    return LanguageModel(languages, word_rows, gram_rows, word_votes, gram_votes)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
