@@ -104,7 +104,7 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     found: dict[str, Counter] = defaultdict(Counter)
     for batch in batches:
         for language, word, n in zip(batch["lang"], batch["key"], batch["n"]):
-            marked, grams = f" {word[:40]} ", found[language]
+            marked, grams = f" {word} ", found[language]
             for length in GRAM_LENGTHS:
                 for i in range(len(marked) - length + 1):
                     grams[marked[i : i + length]] += n

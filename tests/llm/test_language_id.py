@@ -8,3 +8,8 @@ def test_a_language_is_learned_beside_one_with_many_words(spark):
     model = fit_languages(spark.createDataFrame([(1, many, "aa"), (2, "zwei drei", "zz")], "doc_id long, text string, lang string"))
     assert model.languages == ["aa", "zz"] and len(model.words) == 210_002
     assert model.predict("drei")[0] == "zz"
+
+
+def test_long_runs_of_letters_are_learned_to_their_end(spark):
+    model = fit_languages(spark.createDataFrame([(1, "a" * 45 + "bcdef", "aa")], "doc_id long, text string, lang string"))
+    assert {"bcdef", "cdef "} <= model.grams.keys() and "aaaa " not in model.grams
