@@ -101,7 +101,7 @@ def plan_search(sample: np.ndarray, total: int) -> list[tuple[list[int], int]]:
     it should meet. Two to four parts are tried.
     """
     bits = np.unpackbits(sample.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    some = sample[:1000].view(np.uint64)
+    some = sample[:: -(-len(sample) // 1000) or 1].view(np.uint64)  # spread out, as a sorted sample begins with values that are alike
     plans = []
     for parts in (2, 3, 4):
         groups, costs = group_bits(bits, parts), []
