@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormlake.llm.common import fold_of, read_documents
 from stormlake.llm.language_id import fit_languages, language_of
+from stormlake.llm.lexical_search import search
 from stormlake.llm.line_dedup import drop_repeated_lines
 from stormlake.llm.lm_scoring import score_texts
 from stormlake.llm.packing import pack
@@ -17,6 +18,8 @@ from stormlake.llm.quality_model import fit_quality, quality_score
 from stormlake.llm.quality_rules import fit_rules, judge
 from stormlake.llm.secret_scan import KINDS, fit_formats, secret_spans
 from stormlake.llm.simhash_dedup import near_duplicates
+from stormlake.llm.web_archive import archive_pages
+from stormlake.session import scratch_path
 
 #: A document is predicted to be good from this score on.
 GOOD_FROM = 0.3
@@ -96,3 +99,16 @@ def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = fit_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judge(docs.select("doc_id", "text"), rules, "verdict").select("doc_id", *(F.col(f"verdict.{f}").alias(f) for f in fields))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives through their index: size and digest of its payload, and what it refers to."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").where("page_id is not null").select("page_id", "url", "html")
+    found = archive_pages(pages, scratch_path(spark, "web-archive")).fetch(pages)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return found.select("page_id", size, F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return search(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=50)
