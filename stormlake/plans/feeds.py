@@ -175,7 +175,8 @@ def clean_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed columns, per-column destroyed flags and ``bad_columns`` for every raw row.
 
     Raw text columns and the read position (``src_file``, ``src_line``) are
-    kept so that quarantine can store the original cells.
+    kept so that quarantine can store the original cells, and so is the day on
+    which the row landed, where the table has it.
     """
     typed: dict[str, Column] = {}
     for chk in spec.checks:
@@ -191,6 +192,7 @@ def clean_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         *[F.col(c).alias(f"raw_{c}") for c in spec.raw_columns],
         "src_file",
         "src_line",
+        *[c for c in raw.columns if c == "landing_day"],
         *[v.alias(k) for k, v in typed.items()],
     )
     bad = F.array_compact(

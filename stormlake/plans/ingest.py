@@ -48,7 +48,7 @@ def raw_to_bronze(spark: SparkSession, base: str, out: str, loaded_at: dt.dateti
         sinks.write_daily(raw.select(*cols, "landing_day"), F.col("landing_day"), os.path.join(out, name), ";", loaded_at)
     parts = []
     for name, sep in (("towers", ","), ("network_logs", ";"), ("call_tests", ";"), ("cdr_customers", ";")):
-        back = read_feed(spark, os.path.join(out, name), sep)
+        back = read_feed(spark, os.path.join(out, name), ["_ingested_at"], sep)
         day = F.regexp_extract(F.col("src_file"), r"day=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
         parts.append(back.groupBy(F.lit(name).alias("feed"), day.cast("date").alias("day")).agg(F.count(F.lit(1)).alias("rows")))
     result = parts[0]

@@ -17,6 +17,7 @@ from stormlake.plans import silver
 from stormlake.plans.feeds import CALL_TESTS, CDR, NETWORK_LOGS, TOWERS, FeedSpec
 from stormlake.plans.marts import FACT_CARRY
 from stormlake.session import configure, pin
+from stormlake.sources.tables import read_feed, read_table, with_source_lines
 
 
 class SilverLayer:
@@ -26,22 +27,34 @@ class SilverLayer:
         self.base = base
         self._cells: dict[str, DataFrame] = {}
         self._typed: dict[str, DataFrame] = {}
+        self._checked: set[str] = set()
+
+    def raw(self, spec: FeedSpec) -> DataFrame:
+        """The raw rows of a feed, every cell as text."""
+        return read_table(self.spark, self.base, spec.table)
+
+    def _pinned(self, spec: FeedSpec, unwanted: list[str]) -> DataFrame:
+        return pin(silver.feed_cells(self.raw(spec), spec).drop(*unwanted))
 
     def cells(self, spec: FeedSpec) -> DataFrame:
         """Every landed row of a feed: raw text, typed cells and what was destroyed."""
         if spec.feed not in self._cells:
-            self._cells[spec.feed] = pin(silver.feed_cells(self.spark, self.base, spec))
+            self._cells[spec.feed] = self._pinned(spec, [])
         return self._cells[spec.feed]
 
+    def typed(self, spec: FeedSpec) -> DataFrame:
+        """Every landed row of a feed, typed, before its loss check."""
+        if spec.feed not in self._typed:
+            known = self._cells.get(spec.feed)
+            self._typed[spec.feed] = self._pinned(spec, [f"raw_{c}" for c in spec.raw_columns]) if known is None else known
+        return self._typed[spec.feed]
+
     def rows(self, spec: FeedSpec) -> DataFrame:
         """Silver rows of a feed without ids, after its loss check."""
-        if spec.feed not in self._typed:
-            typed = self._cells.get(spec.feed)
-            if typed is None:
-                typed = pin(silver.feed_cells(self.spark, self.base, spec).drop(*[f"raw_{c}" for c in spec.raw_columns]))
-            silver.enforce_loss_limit(silver.loss_report(typed, spec))
-            self._typed[spec.feed] = typed
-        return silver.silver_rows(self._typed[spec.feed], spec)
+        if spec.feed not in self._checked:
+            silver.enforce_loss_limit(silver.loss_report(self.typed(spec), spec))
+            self._checked.add(spec.feed)
+        return silver.silver_rows(self.typed(spec), spec)
 
     @cached_property
     def cdr(self) -> DataFrame:
@@ -67,3 +80,14 @@ class SilverLayer:
         """
         rows = self.rows(NETWORK_LOGS).select("latitude", "longitude", *FACT_CARRY)
         return rows.withColumn("silver_row_id", F.monotonically_increasing_id())
+
+
+class BronzeFileLayer(SilverLayer):
+    """The silver layer built from delimited files, ``<base>/<feed>``, instead of loaded tables."""
+
+    def raw(self, spec: FeedSpec) -> DataFrame:
+        rows = read_feed(self.spark, f"{self.base}/{spec.feed}", list(spec.raw_columns))
+        return rows.withColumnRenamed("read_position", "src_line")
+
+    def _pinned(self, spec: FeedSpec, unwanted: list[str]) -> DataFrame:
+        return with_source_lines(super()._pinned(spec, unwanted), "src_line")

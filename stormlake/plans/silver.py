@@ -53,15 +53,14 @@ def enforce_loss_limit(report: DataFrame) -> None:
         raise DataLossError(f"data loss above limit: {detail}")
 
 
-def feed_cells(spark: SparkSession, base: str, spec: FeedSpec) -> DataFrame:
-    """Parsed cells of a landed feed.
+def feed_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Parsed cells of a feed's raw rows.
 
     Parsing is CPU-bound; a scan that yields fewer splits than the cluster has
     cores (one small file) is spread round-robin first, and a large scan is
     parsed where it is read.
     """
-    raw = read_table(spark, base, spec.table)
-    cores = spark.sparkContext.defaultParallelism
+    cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
         raw = raw.repartition(cores)
     return clean_cells(raw, spec)
@@ -180,7 +179,7 @@ def numbered(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 def build_silver(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """The silver table of a feed, after its loss check."""
     spec = FEEDS_BY_NAME[feed]
-    cells = feed_cells(spark, base, spec)
+    cells = feed_cells(read_table(spark, base, spec.table), spec)
     enforce_loss_limit(loss_report(cells, spec))
     return numbered(silver_rows(cells, spec), spec)
 

@@ -540,3 +540,16 @@ def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
 def raw_to_bronze_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Daily bronze feeds from the raw sources (with a deterministic storm outage), read back per day."""
     return ingest.raw_to_bronze(spark, base, out or scratch_path(spark, "bronze"))
+
+
+def rebuild_from_bronze_files(spark: SparkSession, base: str, bronze: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Write the landed rows as daily files, and rebuild the four silver tables from these files alone."""
+    bronze = bronze or scratch_path(spark, "bronze-files")
+    for spec in FEEDS:
+        sinks.write_source_files(read_table(spark, base, spec.table), list(spec.raw_columns), f"{bronze}/{spec.feed}")
+    return batch.rebuild_from_files(spark, bronze, warehouse or scratch_path(spark, "warehouse"))
+
+
+def publish_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Both marts checked as stored and published, each in one step that a crash cannot split."""
+    return batch.publish_marts(spark, base, warehouse or scratch_path(spark, "warehouse"))

@@ -1,4 +1,4 @@
-"""Writers: day-partitioned delimited exports, whole-table replacement and quarantine appends."""
+"""Writers: delimited files by day or by source file, and quarantine appends."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlake.session import path_exists, pin
+from stormlake.sources.tables import CELL_TEXT
+
+#: Writes cell text as it is, white space included.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_daily(
@@ -29,24 +33,22 @@ def write_daily(
     # rebalancing keeps days together but cuts a large one into several tasks
     writer = out.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
     if fmt == "csv":
-        writer.options(header=True, sep=sep, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        writer.options(header=True, sep=sep, **EXACT_TEXT).csv(path)
     else:
         writer.parquet(path)
 
 
 def read_daily_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read day folders written by ``write_daily`` back, every cell as text."""
-    # a cell without quotes is read as the null mark, which no text holds, so "" stays an empty text
-    return spark.read.options(header=True, sep=sep, escape='"', multiLine=True, inferSchema=False, nullValue="\x01").csv(path)
+    return spark.read.options(header=True, sep=sep, inferSchema=False, **CELL_TEXT).csv(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet table whole. The new content is pinned first, so it may derive from the old."""
-    fixed = pin(df)
-    writer = fixed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_source_files(df: DataFrame, columns: list[str], path: str, sep: str = ";") -> None:
+    """One delimited file for each ``src_file``, in a folder for its day, with a header and the rows in ``src_line`` order."""
+    day = F.regexp_extract("src_file", r"day=([^/]+)", 1)
+    rows = df.select(*[F.col(c).cast("string").alias(c) for c in columns], day.alias("day"), "src_file", "src_line")
+    ordered = rows.repartition("src_file").sortWithinPartitions("day", "src_file", "src_line").drop("src_line")
+    ordered.write.partitionBy("day", "src_file").options(header=True, sep=sep, **EXACT_TEXT).csv(path)
 
 
 def quarantine_id(feed: Column, source_file: Column, line: Column) -> Column:

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormlake.session import pin
+
+#: Reads cell text as it was written. A cell without quotes would be read as the null mark, which no text holds, so "" stays an empty text.
+CELL_TEXT = {"escape": '"', "multiLine": True, "nullValue": "\x01"}
+#: Most files whose columns are sent to every executor; those of more files are joined by a shuffle.
+BROADCAST_FILES = 500_000
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One landed table, ``<base>/<name>.parquet``; columns are pruned and filters pushed by the scan."""
@@ -24,87 +37,70 @@ def normalize_header(name: str, style: str) -> str:
     return n.lower()
 
 
-def read_feed(
-    spark: SparkSession,
-    path: str,
-    sep: str,
-    style: str = "plain",
-    renames: dict[str, str] | None = None,
-    required: list[str] | None = None,
-) -> DataFrame:
-    """Read every ``*.csv`` under ``path`` as text, aligning columns by normalised name.
+def file_headers(spark: SparkSession, path: str, sep: str, style: str = "plain") -> DataFrame:
+    """``file, names``: the normalised header of every ``*.csv`` file under ``path``.
+
+    Tasks open the files and read no further than their first record.
+    """
+
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = []
+            for file in batch["path"]:
+                system, place = _open(file)
+                with system.open_input_stream(place) as stream, io.TextIOWrapper(stream, "utf-8-sig", newline="") as text:
+                    names.append([normalize_header(n, style) for n in next(csv.reader(text, delimiter=sep), [])])
+            yield pd.DataFrame({"file": batch["file"], "names": names})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+    return files.select("path", F.col("_metadata.file_path").alias("file")).mapInPandas(heads, "file string, names array<string>")
+
+
+def _open(path: str) -> tuple[FileSystem, str]:
+    """The file system of a Hadoop path, and the path there, in which escaped characters stay as they are."""
+    scheme, root, place = re.match(r"^(?:([a-z0-9]+):)?(//[^/]*)?(/.*)$", path).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(), place
+    system, start = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{root}/")
+    return system, start.rstrip("/") + place
+
+
+def read_feed(spark: SparkSession, path: str, columns: list[str], sep: str = ";", style: str = "plain", renames: dict[str, str] | None = None) -> DataFrame:
+    """``columns`` of all ``*.csv`` files under ``path`` as exact text, found by each file's own header.
 
-    Files with different header orders are read per distinct header and
-    unioned by name, so Spark's positional binding never swaps columns. Each
-    row carries ``src_file`` and ``src_line`` (its line, from 2 after the header).
+    Files may order their columns differently; of a name that a header repeats
+    the last column counts. ``renames`` maps header names to column names. Each
+    row has its ``src_file`` (a partition folder's value, else the file's path)
+    and a ``read_position`` that rises through a file: see ``with_source_lines``.
     """
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm_fs.Path(path)
-    fs = root.getFileSystem(conf)
-    files = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        p = it.next().getPath().toString()
-        if p.endswith(".csv"):
-            files.append(p)
+    headers = pin(file_headers(spark, path, sep, style))
+    width, files = headers.agg(F.max(F.size("names")), F.count("*")).first()
     if not files:
         raise FileNotFoundError(f"no .csv files under {path}")
-    renames = renames or {}
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for f in sorted(files):
-        header = tuple((first_line(spark, f) or "").split(sep))
-        by_header.setdefault(header, []).append(f)
-    frames = []
-    for header, group in by_header.items():
-        names = [renames.get(normalize_header(h, style), normalize_header(h, style)) for h in header]
-        # later duplicates of a name win, as in the cleaners' header rule
-        keep = {n: i for i, n in enumerate(names)}
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        raw = (
-            spark.read.option("header", True)
-            .option("sep", sep)
-            .option("enforceSchema", True)
-            .schema(schema)
-            .csv(group)
-            .withColumn("src_file", F.col("_metadata.file_path"))
-            .withColumn("_block", F.col("_metadata.file_block_start"))
-        )
-        frames.append(raw.select(*[F.col(f"_c{i}").alias(n) for n, i in keep.items()], "src_file", "_block"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    out = with_source_position(out)
-    for r in required or []:
-        if r not in out.columns:
-            raise ValueError(f"required column {r!r} missing from {path}")
-    return out
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, read from the driver without scanning the file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def with_source_position(df: DataFrame) -> DataFrame:
-    """Number rows of each file in read order, from 2 (line 1 is the header).
-
-    Read order is the split's byte offset in the file, then the row's
-    position within its split.
+    back = {new: old for old, new in (renames or {}).items()}
+    wanted = {c: F.size("names") - F.array_position(F.reverse("names"), back.get(c, c)) for c in columns}
+    places = headers.select("file", *[F.when(F.array_contains("names", back.get(c, c)), at.cast("int")).alias(f"at_{c}") for c, at in wanted.items()])
+    missing = places.where(" or ".join(f"`at_{c}` is null" for c in columns)).first()
+    if missing:
+        raise ValueError(f"required columns missing from {missing['file']}: {[c for c in columns if missing[f'at_{c}'] is None]}")
+
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    raw = spark.read.schema(schema).options(header=True, enforceSchema=True, sep=sep, pathGlobFilter="*.csv", **CELL_TEXT).csv(path)
+    source = F.col("src_file") if "src_file" in raw.columns else F.col("_metadata.file_path")
+    rows = raw.select(F.array(*schema.names).alias("cells"), F.col("_metadata.file_path").alias("file"), source.alias("src_file"), F.monotonically_increasing_id().alias("read_position"))
+    placed = rows.join(F.broadcast(places) if files <= BROADCAST_FILES else places, "file")
+    return placed.select(*[F.get("cells", F.col(f"at_{c}")).alias(c) for c in columns], "src_file", "read_position")
+
+
+def with_source_lines(df: DataFrame, position: str = "read_position") -> DataFrame:
+    """Number the rows of each file from 2, as line 1 is the header, in place of their read position.
+
+    ``df`` must be pinned. A file is read by one task, so its positions have no
+    gaps, and the first one of each file is all that is needed to number the rest.
     """
-    w = Window.partitionBy("src_file").orderBy("_block", "_read_pos")
-    return (
-        df.withColumn("_read_pos", F.monotonically_increasing_id())
-        .withColumn("src_line", (F.row_number().over(w) + 1).cast("bigint"))
-        .drop("_read_pos", "_block")
-    )
+    firsts = df.groupBy("src_file").agg(F.min(position).alias("_first"))
+    numbered = df.join(F.broadcast(firsts) if firsts.count() <= BROADCAST_FILES else firsts, "src_file")
+    return numbered.withColumn("src_line", F.col(position) - F.col("_first") + 2).select(*dict.fromkeys([*(c for c in df.columns if c != position), "src_line"]))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
