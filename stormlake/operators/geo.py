@@ -90,12 +90,16 @@ def nearest(
     levels: tuple[float, ...] | None = DEFAULT_LEVELS,
     broadcast_rows: int = BROADCAST_SITE_ROWS,
     carry: tuple[str, ...] = (),
+    usable: tuple[str, Column] | None = None,
 ) -> DataFrame:
     """Closest site per located point: ``point_id``, ``carry`` columns, the site key and ``distance_m``.
 
     Ties on distance go to the smallest site key (nulls last). Points or
     sites without coordinates take no part. ``carry`` columns of the points
-    ride along, which saves joining the result back to the points.
+    ride along, which saves joining the result back to the points. ``usable``
+    names a column of the sites and a condition on it and on ``carry`` columns:
+    a point passes over the sites that do not meet it. Every point should have
+    some site that does, as one without is compared with all of them.
     """
     pts = points.select(
         F.col(point_id).alias("_pid"),
@@ -103,7 +107,8 @@ def nearest(
         F.col(point_lon).alias("_plon"),
         *carry,
     ).where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
-    st = sites.select(*site_key, F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon")).where(
+    extra, allowed = ([usable[0]], usable[1]) if usable else ([], F.lit(True))
+    st = sites.select(*site_key, *extra, F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon")).where(
         F.col("_slat").isNotNull() & F.col("_slon").isNotNull()
     )
     # extent of the central 90% of sites, so a few stray positions do not coarsen the grid
@@ -139,7 +144,7 @@ def nearest(
             )
         joined = probe.join(rep, ["_ci", "_cj"], "left")
         dist = sphere_distance_m(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
-        cand = F.when(F.col("_slat").isNotNull(), F.struct(dist.alias("d"), *_key_order(site_key)))
+        cand = F.when(F.col("_slat").isNotNull() & allowed, F.struct(dist.alias("d"), *_key_order(site_key)))
         best = joined.groupBy("_pid", "_plat", "_plon", "_r", *carry).agg(F.min(cand).alias("_best"))
         if g is None:
             settled.append(best)

@@ -48,9 +48,9 @@ def tower_zones(latest: DataFrame) -> DataFrame:
 FACT_CARRY = ("timestamp_log", "phone_number", "rsrp", "rsrq", "sinr", "downlink_mbps")
 
 
-def attributed_logs(logs: DataFrame, towers: DataFrame) -> DataFrame:
-    """Every located silver log with its nearest current tower and the distance."""
-    return nearest(logs, latest_tower_positions(towers), "silver_row_id", TOWER_KEY, carry=FACT_CARRY)
+def attributed_logs(logs: DataFrame, towers: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Every located silver log with its nearest current tower and the distance, and ``also`` further columns of the log."""
+    return nearest(logs, latest_tower_positions(towers), "silver_row_id", TOWER_KEY, carry=(*FACT_CARRY, *also))
 
 
 def nearest_tower(logs: DataFrame, towers: DataFrame) -> DataFrame:
@@ -317,19 +317,13 @@ def each_day(days: DataFrame) -> Column:
     return F.explode(days.agg(F.array_sort(F.collect_set(days.columns[0]))).scalar())
 
 
-def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards: DataFrame | None = None, numbered: bool = True) -> DataFrame:
-    """Every customer on every active day, with exposure, revenue at stake, drops and voice quality.
+def customer_days(cdr: DataFrame, calls: DataFrame, logs: DataFrame) -> DataFrame:
+    """Every customer on every active day, without ids or checks.
 
     The calendar is a handful of dates, expanded per customer with
     ``explode`` rather than a join; the daily facts are aggregated to
-    (phone, day) and joined on exactly that key. Without ``numbered`` the rows
-    have no ``gold_row_id`` and are neither sorted nor stored; the checks of
-    the inputs then stand for those of the finished mart.
+    (phone, day) and joined on exactly that key.
     """
-    if guards is not None:
-        enforce_guards(guards)
-    elif cdr.isEmpty():
-        raise MartGuardError("no customers")
     spine = cdr.select(
         F.col("phone_number").alias("telefone"),
         (F.col("day_charge") + F.col("eve_charge") + F.col("night_charge") + F.col("intl_charge")).alias("receita_em_risco"),
@@ -352,18 +346,31 @@ def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards:
             (spine["telefone"] == stats["phone_number"]) & (spine["data_referencia"] == stats["test_day"]),
             "left",
         )
-        .select(
-            "data_referencia",
-            "telefone",
-            F.coalesce(F.col("exposed"), F.lit(False)).alias("afetado_tempestade"),
-            "receita_em_risco",
-            "tempo_subscrito",
-            "total_chamadas_suporte",
-            F.coalesce(F.col("total_drops"), F.lit(0)).cast("bigint").alias("total_drops"),
-            "qualidade_audio_mos",
-            "desistencia",
-        )
     )
+    return joined.select(
+        "data_referencia",
+        "telefone",
+        F.coalesce(F.col("exposed"), F.lit(False)).alias("afetado_tempestade"),
+        "receita_em_risco",
+        "tempo_subscrito",
+        "total_chamadas_suporte",
+        F.coalesce(F.col("total_drops"), F.lit(0)).cast("bigint").alias("total_drops"),
+        "qualidade_audio_mos",
+        "desistencia",
+    )
+
+
+def churn_risk_daily(cdr: DataFrame, calls: DataFrame, logs: DataFrame, guards: DataFrame | None = None, numbered: bool = True) -> DataFrame:
+    """Every customer on every active day, with exposure, revenue at stake, drops and voice quality.
+
+    Without ``numbered`` the rows have no ``gold_row_id`` and are neither sorted
+    nor stored; the checks of the inputs then stand for those of the finished mart.
+    """
+    if guards is not None:
+        enforce_guards(guards)
+    elif cdr.isEmpty():
+        raise MartGuardError("no customers")
+    joined = customer_days(cdr, calls, logs)
     if not numbered:
         return joined
     out = require_filled(with_row_id(joined, sort_key("data_referencia", "telefone"), "gold_row_id"), ["telefone", "data_referencia", "desistencia"])

@@ -15,11 +15,12 @@ from stormlake.functions import cleaning as cl
 from stormlake.functions import technology as tech
 from stormlake.operators.dedup import distinct_with_copies
 from stormlake.operators.geo import filter_bbox, rescale
-from stormlake.plans import audits, batch, ingest, marts, scoring, silver
+from stormlake.plans import audits, batch, customers, ingest, marts, nightly, repairs, scoring, silver
 from stormlake.plans.feeds import CALL_TESTS, CDR, FEEDS, NETWORK_LOGS, TOWERS
 from stormlake.plans.layers import SilverLayer
 from stormlake.session import scratch_path
 from stormlake.sources import cells, sinks
+from stormlake.sources.published import PublishedTable
 from stormlake.sources.tables import read_table
 from stormlake.streaming import events as ev
 from stormlake.streaming import logs, quality, streams
@@ -537,6 +538,15 @@ def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
     return scoring.churn_propensity(layer.rows(CDR), _cr(layer, numbered=False))
 
 
+def churn_propensity_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Log loss and AUC of the churn model on customers it has not seen, for each day it might have been trained on."""
+    layer = SilverLayer(spark, base)
+    landed = layer.typed(CDR).select(F.col("landing_day").cast("date").alias("day")).where("day is not null").distinct()
+    days = [r["day"] for r in landed.collect()]  # one row a day
+    calls, logs = (silver.silver_rows(layer.typed(spec), spec) for spec in (CALL_TESTS, NETWORK_LOGS))
+    return scoring.churn_holdout(customers.day_states(layer.typed(CDR)), calls, logs, days)
+
+
 def raw_to_bronze_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Daily bronze feeds from the raw sources (with a deterministic storm outage), read back per day."""
     return ingest.raw_to_bronze(spark, base, out or scratch_path(spark, "bronze"))
@@ -553,3 +563,37 @@ def rebuild_from_bronze_files(spark: SparkSession, base: str, bronze: str | None
 def publish_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Both marts checked as stored and published, each in one step that a crash cannot split."""
     return batch.publish_marts(spark, base, warehouse or scratch_path(spark, "warehouse"))
+
+
+def tower_repair_priority(spark: SparkSession, base: str) -> DataFrame:
+    """Towers that are down each day, ranked by the subscribers they leave without their closest tower."""
+    layer = SilverLayer(spark, base)
+    return repairs.tower_repair_priority(layer.measurements, layer.towers)
+
+
+# ---------------------------------------------------------------- customers over time
+
+
+def nightly_churn_mart_runs(spark: SparkSession, base: str, mart: str | None = None) -> DataFrame:
+    """Customer-day mart after one incremental run for each day on which data landed."""
+    layer = SilverLayer(spark, base)
+    return nightly.run_nights(PublishedTable(spark, mart or scratch_path(spark, "nightly-mart")), *map(layer.typed, (CDR, CALL_TESTS, NETWORK_LOGS)))
+
+
+def customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of what was known about a subscriber, with the days from and until which it held."""
+    return customers.versions(customers.day_states(SilverLayer(spark, base).typed(CDR)))
+
+
+def revenue_at_risk_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer and day, the coming thirty days' revenue at risk from poor voice quality and support calls."""
+    layer = SilverLayer(spark, base)
+    return customers.revenue_at_risk(customers.day_states(layer.typed(CDR)), layer.rows(CALL_TESTS))
+
+
+def storm_effect_by_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Churn, support calls and call quality before and after the storm, by days of exposure."""
+    layer = SilverLayer(spark, base)
+    calls, logs = (silver.silver_rows(layer.typed(spec), spec) for spec in (CALL_TESTS, NETWORK_LOGS))
+    periods = {"before": (HORIZON[0], ingest.STORM_DAY - dt.timedelta(days=1)), "after": (ingest.STORM_DAY, HORIZON[1])}
+    return customers.storm_effect(customers.day_states(layer.typed(CDR)), calls, logs, periods)

@@ -567,6 +567,74 @@ def technology_token_classes_sql() -> str:
 CURSOR_SQL = "(SELECT last_silver_watermark FROM sync_cursors WHERE pipeline_name = 'bronze_to_silver')"
 
 
+def day_states_cte() -> str:
+    """The last accepted billing line of each phone and landing day."""
+    good = silver_cdr_sql().split("), last AS")[0].replace("src_file, src_line", "src_file, src_line, CAST(landing_day AS DATE) AS day", 1)
+    return f"""{good})
+        SELECT * FROM good WHERE phone_number IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY phone_number, day ORDER BY src_file DESC, src_line DESC) = 1"""
+
+
+def customer_history_sql() -> str:
+    facts = ", ".join((*CDR_NUM, "churn"))
+    return f"""
+    WITH marked AS (
+        SELECT *, lag(({facts})) OVER w IS DISTINCT FROM ({facts}) AS starts FROM states WINDOW w AS (PARTITION BY phone_number ORDER BY day)
+    ), runs AS (SELECT *, sum(starts::INT) OVER (PARTITION BY phone_number ORDER BY day) AS run FROM marked
+    ), spans AS (SELECT phone_number, {facts}, min(day) AS valid_from FROM runs GROUP BY phone_number, {facts}, run)
+    SELECT *, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+    FROM spans WINDOW w AS (PARTITION BY phone_number ORDER BY valid_from)"""
+
+
+def revenue_at_risk_projection_sql() -> str:
+    earlier = "FROM states e WHERE e.phone_number = s.phone_number AND e.day"
+    return f"""
+    WITH looked AS (
+        SELECT s.*, day_charge + eve_charge + night_charge + intl_charge AS charge,
+               (SELECT avg(t.qualidade_audio_mos) FROM call_stats t WHERE t.phone_number = s.phone_number AND t.test_day BETWEEN s.day - 6 AND s.day) AS mos,
+               coalesce(greatest(custserv_calls - (SELECT custserv_calls {earlier} BETWEEN s.day - 7 AND s.day - 1 ORDER BY e.day LIMIT 1), 0), 0) AS more_calls,
+               (SELECT e.churn {earlier} < s.day ORDER BY e.day DESC LIMIT 1) AS churn_before
+        FROM states s)
+    SELECT phone_number, day AS date, mos AS avg_mos_7d, CAST(more_calls AS INTEGER) AS custserv_calls_7d, charge AS daily_charge_eur,
+           coalesce(churn AND NOT churn_before, false) AS is_churned,
+           CASE WHEN mos < 2.0 AND more_calls >= 2 THEN 30 * charge ELSE 0.0 END AS revenue_at_risk_eur
+    FROM looked"""
+
+
+def storm_effect_by_exposure_sql() -> str:
+    def customers(name: str, last: str) -> str:
+        cut = silver_cdr_sql().replace("FROM cdr_extracts", f"FROM (SELECT * FROM cdr_extracts WHERE landing_day <= '{last}') cdr_extracts")
+        return f"SELECT '{name}' AS period, phone_number, churn, custserv_calls FROM ({cut}) WHERE phone_number IS NOT NULL"
+
+    return f"""
+    WITH exposed AS (SELECT phone_number, count(*) AS days FROM exposure WHERE exposed AND log_day BETWEEN '2026-01-28' AND '2026-02-04' GROUP BY 1),
+    customers AS ({customers('before', '2026-01-27')} UNION ALL {customers('after', '2026-02-04')}),
+    grouped AS (SELECT c.*, CAST(coalesce(e.days, 0) AS INTEGER) AS exposed_days FROM customers c LEFT JOIN exposed e USING (phone_number)),
+    tests AS (SELECT phone_number, result, mos, CASE WHEN CAST(date_of_test AS DATE) BETWEEN '2026-01-20' AND '2026-01-27' THEN 'before'
+              WHEN CAST(date_of_test AS DATE) BETWEEN '2026-01-28' AND '2026-02-04' THEN 'after' END AS period FROM silver_calls),
+    tested AS (SELECT exposed_days, period, count(*) AS n, count(*) FILTER (NOT result) AS dropped, avg(mos) AS mos
+               FROM tests JOIN grouped USING (phone_number, period) GROUP BY 1, 2)
+    SELECT g.exposed_days, g.period, count(*) AS customers, count(*) FILTER (churn) AS churned, avg(custserv_calls) AS mean_support_calls,
+           coalesce(any_value(t.n), 0) AS call_tests, coalesce(any_value(t.dropped), 0) AS dropped_tests, any_value(t.mos) AS mean_mos
+    FROM grouped g LEFT JOIN tested t USING (exposed_days, period) GROUP BY 1, 2"""
+
+
+def tower_repair_priority_sql() -> str:
+    return """
+    WITH towers AS (SELECT *, TRY_CAST(snapshot_date AS DATE) AS day FROM silver_towers WHERE lat IS NOT NULL AND lon IS NOT NULL),
+    places AS (SELECT silver_row_id, latitude, longitude FROM silver_logs),
+    attached AS (SELECT f.silver_row_id, f.tower_row_id, f.phone_number, f.log_day, latitude, longitude FROM facts f
+                 JOIN places USING (silver_row_id) JOIN towers t ON t.silver_row_id = f.tower_row_id WHERE NOT t.status),
+    reached AS (SELECT a.silver_row_id, min(6371000 * acos(greatest(-1.0, least(1.0, sin(radians(latitude)) * sin(radians(lat))
+                       + cos(radians(latitude)) * cos(radians(lat)) * cos(radians(lon) - radians(longitude)))))) AS metres
+                FROM attached a JOIN towers w ON w.day = a.log_day AND w.status GROUP BY 1),
+    totals AS (SELECT tower_row_id, count(DISTINCT phone_number) AS phones, count(*) AS n, avg(metres) AS metres
+               FROM attached LEFT JOIN reached USING (silver_row_id) GROUP BY 1)
+    SELECT day, mcc, net, area, cell, unit, coalesce(phones, 0) AS affected_phones, coalesce(n, 0) AS measurements, metres AS fallback_distance_m,
+           row_number() OVER (PARTITION BY day ORDER BY coalesce(phones, 0) DESC, coalesce(n, 0) DESC, mcc NULLS LAST, net NULLS LAST, area NULLS LAST, cell NULLS LAST, unit NULLS LAST) AS priority
+    FROM towers LEFT JOIN totals ON tower_row_id = silver_row_id WHERE NOT status AND day IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement over the landed tables."""
     marts = _mart_ctes()
@@ -584,6 +652,10 @@ def reference_sql() -> dict[str, str]:
         "quarantine_audit": quarantine_audit_sql(),
         "cdr_distinct_rows": cdr_distinct_rows_sql(),
         "flag_token_classes": flag_token_classes_sql(),
+        "customer_history": over({"states": day_states_cte()}, f"SELECT * FROM ({customer_history_sql()})"),
+        "revenue_at_risk_projection": over(marts | {"states": day_states_cte()}, f"SELECT * FROM ({revenue_at_risk_projection_sql()})"),
+        "storm_effect_by_exposure": over(marts, f"SELECT * FROM ({storm_effect_by_exposure_sql()})"),
+        "tower_repair_priority": over(marts, f"SELECT * FROM ({tower_repair_priority_sql()})"),
         "latest_tower_positions": over(_silver_ctes("silver_towers"), latest_towers_cte()),
         "nearest_tower": over({**_silver_ctes("silver_logs", "silver_towers"), "latest_towers": latest_towers_cte()}, nearest_cte()),
         "log_tower_day_facts": over(
