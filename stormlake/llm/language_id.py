@@ -7,7 +7,6 @@ errors and scripts without spaces still count.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,36 +14,60 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.llm.common import labelled_sample, stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 #: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 20_000
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
-#: Words whose votes a task remembers beside the known ones.
+#: Words whose votes a task remembers.
 REMEMBERED = 100_000
 UNDETERMINED = "und"
 
 
+@dataclass(frozen=True)
+class VoteTable:
+    """A row of log frequencies, one for each language, for each of many keys; keys are kept as sorted hashes."""
+
+    hashes: np.ndarray
+    votes: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __contains__(self, key: str) -> bool:
+        return len(self.rows([key])) > 0
+
+    def rows(self, keys: list[str]) -> np.ndarray:
+        """The rows of the known ones among ``keys``."""
+        wanted = np.array([xxhash.xxh64_intdigest(key, 42) for key in keys], np.uint64).view(np.int64)
+        at = np.searchsorted(self.hashes, wanted)
+        at[at == len(self.hashes)] = 0
+        return self.votes[at[self.hashes[at] == wanted]] if len(self.hashes) else self.votes
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, and for each word and n-gram a row of log frequencies, one for each language."""
+    """Languages, and how often each of them uses the known words and n-grams."""
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
-    word_votes: np.ndarray
-    gram_votes: np.ndarray
+    words: VoteTable
+    grams: VoteTable
 
     @cached_property
     def votes(self) -> Votes:
         return Votes(self)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability, all languages being equally likely before."""
+        """The likeliest language and its posterior probability, all languages being equally likely before.
+
+        Of languages that are equally likely the first in order of name is taken.
+        """
         words = LETTERS.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
@@ -54,27 +77,27 @@ class LanguageModel:
 
 
 class Votes(dict):
-    """Numbers of words in a table of votes; an unseen word gets a row when it is first asked for."""
+    """Places of words in a table of votes; a word gets one when it is first asked for."""
 
     def __init__(self, model: LanguageModel) -> None:
-        super().__init__(model.words)
         self.model = model
-        self.table = np.vstack([model.word_votes, np.zeros((REMEMBERED, len(model.languages)), np.float32)])
+        self.table = np.zeros((REMEMBERED, len(model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
         if len(self) == len(self.table):
             raise OverflowError
         at = self[word] = len(self)
-        self.table[at] = self.back_off(word)
+        known = self.model.words.rows([word])
+        self.table[at] = known[0] if len(known) else self.back_off(word)
         return at
 
     def back_off(self, word: str) -> np.ndarray | float:
         """The mean vote of the longest known n-grams of a word; none if not even a letter is known."""
         marked = f" {word} "
         for n in GRAM_LENGTHS:
-            known = [g for i in range(len(marked) - n + 1) if (g := self.model.grams.get(marked[i : i + n])) is not None]
-            if known:
-                return self.model.gram_votes[known].mean(axis=0)
+            known = self.model.grams.rows([marked[i : i + n] for i in range(len(marked) - n + 1)])
+            if len(known):
+                return known.mean(axis=0)
         return 0.0
 
     def total(self, words: list[str]) -> np.ndarray:
@@ -83,20 +106,22 @@ class Votes(dict):
             part = words[start : start + 50_000]
             try:
                 rows = list(map(self.__getitem__, part))
-            except OverflowError:  # forget the unseen words; a part never has more than there is room for
+            except OverflowError:  # start anew; a part never has more words than there is room for
                 self.clear()
-                self.update(self.model.words)
                 rows = list(map(self.__getitem__, part))
             votes += self.table[rows].sum(axis=0, dtype=np.float64)
         return votes
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """Number the keys of ``lang, key, n`` rows, and give each its smoothed log frequency in every language."""
-    rows, keys = pd.factorize(counts["key"], sort=True)
-    table = np.full((len(keys), len(languages)), 0.5)
-    np.add.at(table, (rows, pd.Index(languages).get_indexer(counts["lang"])), counts["n"])
-    return {key: i for i, key in enumerate(keys)}, np.log(table / table.sum(axis=0)).astype(np.float32)
+def _log_frequencies(counts: DataFrame, languages: list[str]) -> VoteTable:
+    """The smoothed log frequency of each key of ``lang, key, n`` rows in every language.
+
+    Only hashes and counts come to the driver, so that many words take little room.
+    """
+    in_each = [F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0)).alias(f"n{i}") for i, language in enumerate(languages)]
+    found = counts.groupBy(F.xxhash64("key").alias("hash")).agg(*in_each).orderBy("hash").toArrow()
+    table = np.stack([found.column(f"n{i}").to_numpy() for i in range(len(languages))], axis=1) + 0.5
+    return VoteTable(found.column("hash").to_numpy(), np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,11 +154,10 @@ def fit_languages(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageM
     schema, total = "lang string, key string, n long", F.sum("n").alias("n")
     words = stored(sample.select("text", "label").mapInPandas(count, schema).groupBy("lang", "key").agg(total), "language-words")
     grams = words.mapInPandas(_count_grams, schema).groupBy("lang", "key").agg(total)
-    counted = words.toPandas()
-    languages = sorted(counted["lang"].unique())
-    word_rows, word_votes = _log_frequencies(counted, languages)
-    gram_rows, gram_votes = _log_frequencies(grams.toPandas(), languages)
-    return LanguageModel(languages, word_rows, gram_rows, word_votes, gram_votes)
+    languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], *[VoteTable(np.zeros(0, np.int64), np.zeros((0, 0), np.float32))] * 2)
+    return LanguageModel(languages, _log_frequencies(words, languages), _log_frequencies(grams, languages))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

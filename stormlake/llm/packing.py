@@ -10,6 +10,7 @@ it reads, block by block, so nothing is shuffled and memory stays bounded.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the splitter; it takes each run whole, but for a last character before other text.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 END_ID = 0
 #: Rests of documents that are packed together; more of them fill sequences better and take more memory.
 BLOCK = 16_384
@@ -46,6 +49,23 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same merges for text that is not split."""
+    return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any kind and length."""
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        last = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        parts.append(_unsplit(encoding).encode_to_numpy(text[run.start() : last]))
+        done = last
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 class OpenSequences:
     """Open sequences by free room; a segment tree counts them, so that the tightest fit is found in O(log room)."""
 
@@ -105,11 +125,12 @@ def _pack(batches: Iterator[pd.DataFrame], encoding: tiktoken.Encoding, length:
         return out
 
     def close(last: bool) -> None:
-        """Pack what waits; sequences with much room left wait for the next block, if there is one."""
+        """Pack what waits. Sequences with much room left wait for the next block, if there is one, but never more than half a block."""
         nonlocal next_id, rests
         waiting = []
-        for members in best_fit([len(r[2]) for r in rests], length):
-            if not last and sum(len(rests[i][2]) for i in members) < WELL_FILLED * length:
+        filled = [(sum(len(rests[i][2]) for i in members), members) for members in best_fit([len(r[2]) for r in rests], length)]
+        for size, members in sorted(filled):
+            if not last and size < WELL_FILLED * length and len(waiting) + len(members) <= BLOCK // 2:
                 waiting += [rests[i] for i in members]
                 continue
             offset = 0
@@ -122,8 +143,7 @@ def _pack(batches: Iterator[pd.DataFrame], encoding: tiktoken.Encoding, length:
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-            ids = np.append(ids, END_ID).astype("<u4")
+            ids = np.append(token_ids(encoding, text or ""), END_ID).astype("<u4")
             doc_id = None if pd.isna(doc_id) else int(doc_id)
             full = len(ids) - len(ids) % length
             for start in range(0, full, length):

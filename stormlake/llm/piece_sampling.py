@@ -12,9 +12,10 @@ words are filtered and sampled side by side.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,8 @@ SPACE = "▁"
 UNIT = re.compile(r" [^ \n]*|[^ \n]+|\n")
 #: Rows that are cut into words, and words that are sampled, at once.
 ROWS, WORDS = 1024, 100_000
+#: Longest word whose lattice a worker keeps; of these it keeps at most half of :data:`WORDS`.
+COMMON_CHARS = 64
 #: Bits of a character; the largest such number is no character, so no piece has it.
 BITS = 21
 NOWHERE = (1 << BITS) - 1
@@ -62,6 +65,7 @@ class Pieces:
                     state = states.setdefault(piece[: end + 1], len(states))
                     steps[states[piece[:end]] << BITS | ord(char)] = state
                 found[state] = (i, np.log(self.weights[piece]))
+        self.common: tuple[dict[str, int], Lattices] | None = None
         self.steps = np.array([*sorted(steps), np.iinfo(np.int64).max])
         self.next = np.array([*(steps[s] for s in self.steps[:-1].tolist()), 0])
         self.piece = np.full(len(states), -1, dtype=np.int32)
@@ -147,24 +151,37 @@ def _random(keys: np.ndarray, step: int) -> np.ndarray:
     return ((z ^ z >> np.uint64(31)) >> np.uint64(11)) * 2.0**-53
 
 
+def _common_words(pieces: Pieces, words: list[str]) -> tuple[dict[str, int], Lattices]:
+    """Numbers and lattices of ordinary words, made from the first words that a worker meets and kept for all others."""
+    if pieces.common is None:
+        often = words[:1] + [word for word, n in Counter(words).items() if n > 1 and len(word) <= COMMON_CHARS and word != words[0]]
+        pieces.common = dict(zip(often, range(len(often)))), Lattices(pieces, often)
+    return pieces.common
+
+
 def _sample_words(pieces: Pieces, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The drawn pieces of all words, one after another, and how many each word has."""
-    distinct = list(dict.fromkeys(words))
-    number = dict(zip(distinct, range(len(distinct))))
-    at = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
-    lattices = Lattices(pieces, distinct)
-    going, nodes, drawn = np.arange(len(words)), lattices.ends[at], []
-    taken = np.zeros(len(words), dtype=np.int64)
-    while len(going):
-        edge = np.searchsorted(lattices.chance, nodes + _random(keys[going], len(drawn)), side="right")
-        edge = np.minimum(edge, lattices.final[nodes])
-        drawn.append((going, lattices.piece[edge]))
-        taken[going] += 1
-        nodes = lattices.origin[edge]
-        going, nodes = going[nodes >= 0], nodes[nodes >= 0]
+    common, lattices = _common_words(pieces, words)
+    at = np.fromiter(map(common.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+    known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+    others = [words[i] for i in rare.tolist()]
+    number = {word: i for i, word in enumerate(dict.fromkeys(others))}
+    drawn, taken = [], np.zeros(len(words), dtype=np.int64)
+    groups = [(lattices, known, at[known])]
+    if others:
+        groups.append((Lattices(pieces, list(number)), rare, np.array([number[w] for w in others], dtype=np.int64)))
+    for lattices, going, at in groups:
+        nodes, step = lattices.ends[at], 0
+        while len(going):
+            edge = np.searchsorted(lattices.chance, nodes + _random(keys[going], step), side="right")
+            edge = np.minimum(edge, lattices.final[nodes])
+            drawn.append((step, going, lattices.piece[edge]))
+            taken[going] += 1
+            nodes, step = lattices.origin[edge], step + 1
+            going, nodes = going[nodes >= 0], nodes[nodes >= 0]
     last = np.cumsum(taken) - 1
     ids = np.empty(int(taken.sum()), dtype=np.int32)
-    for step, (word, piece) in enumerate(drawn):  # drawn from the end of each word
+    for step, word, piece in drawn:  # drawn from the end of each word
         ids[last[word] - step] = piece
     return ids, taken
 

@@ -1,15 +1,18 @@
 """Secret scans: fixed credential patterns, and automata that learn what credentials look like.
 
-Strings that the patterns find are labelled examples. From each kind's examples
-a prefix tree is built, and states whose continuations are statistically alike
-are merged, which leaves a small probabilistic automaton of the format. Every
-other long token is then scored by all automata; it is reported if it is as
-likely as the examples are, and more likely than as an ordinary word.
+Strings that the patterns find are labelled examples. They are spelled in kinds of
+characters, except for beginnings that many share. From each kind's examples a
+prefix tree is built, and states at the same depth whose continuations are
+statistically alike are merged. That leaves a small probabilistic automaton of the
+format, in which order and length count. Every other long token is then scored by
+all automata; it is reported if it is as likely as the examples are, and more
+likely than as an ordinary word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import log, log2, sqrt
@@ -31,6 +34,14 @@ EXAMPLES = 400
 #: Chance of a symbol that a state has never seen, and bits a character by which a format must beat ordinary words.
 UNSEEN = 1e-4
 MARGIN = 0.5
+#: Longest example to learn from; what is longer is data rather than a credential.
+LONGEST_EXAMPLE = 200
+#: Kinds of characters and how many each has; any other character stands for itself.
+CLASSES = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
+CLASS_OF = {ord(c): kind for kind, members in CLASSES.items() for c in members}
+CLASS_BITS = {kind: log2(len(members)) for kind, members in CLASSES.items()}
+#: Lengths of beginnings that may be kept letter by letter, and the share of examples that must have one.
+HEADS, HEAD_SHARE = range(8, 2, -1), 0.1
 MASK = "[secret]"
 
 
@@ -94,50 +105,74 @@ def _fold(states: list[State], into: int, tree: int) -> None:
                 x.to[c] = y.to[c]
 
 
-def infer_automaton(strings: list[str], confidence: float = 0.05) -> list[State]:
-    """A probabilistic automaton of the format that ``strings`` share; state 0 is the start."""
+def infer_automaton(strings: list[list[str]], confidence: float = 0.05) -> list[State]:
+    """A probabilistic automaton of the format that sequences of symbols share; state 0 is the start.
+
+    Only states at the same depth are merged, so the automaton knows where it is in a string.
+    """
     states = _prefix_tree(strings)
     bound = sqrt(0.5 * log(2 / confidence))
-    settled = [0]
-    edges = [(0, c) for c in sorted(states[0].to)]
-    while edges:
-        source, c = edges.pop(0)
-        state = states[source].to[c]
-        if state in settled:
-            continue
-        same = next((s for s in settled if _alike(states, s, state, bound)), None)
-        if same is None:
-            settled.append(state)
-            edges += [(state, x) for x in sorted(states[state].to)]
-        else:
-            states[source].to[c] = same
-            _fold(states, same, state)
-            edges = [(s, x) for s in settled for x in sorted(states[s].to) if states[s].to[x] not in settled]
+    settled, level = [0], [0]
+    while level:
+        following: list[int] = []
+        for source in level:
+            for c, state in sorted(states[source].to.items()):
+                same = next((s for s in following if _alike(states, s, state, bound)), None)
+                if same is None:
+                    following.append(state)
+                else:
+                    states[source].to[c] = same
+                    _fold(states, same, state)
+        settled += following
+        level = following
     number = {s: i for i, s in enumerate(settled)}
     return [State(states[s].passed, states[s].ended, states[s].went, {c: number[t] for c, t in states[s].to.items()}) for s in settled]
 
 
-def likelihood(automaton: list[State], text: str) -> float:
-    """Mean log2 probability a character, the end included."""
-    total, at = 0.0, automaton[0]
-    for c in text:
-        n = at.went.get(c)
-        total += log2(n / at.passed) if n else log2(UNSEEN)
-        if n:
-            at = automaton[at.to[c]]
-    return (total + log2(max(at.ended / max(at.passed, 1), UNSEEN))) / (len(text) + 1)
+@dataclass
+class Format:
+    """What strings of a kind look like: beginnings kept letter by letter, and an automaton for how they go on."""
+
+    heads: list[str]
+    automaton: list[State]
+
+    @classmethod
+    def learn(cls, strings: list[str]) -> Format:
+        begun = Counter(s[:n] for s in strings for n in HEADS if len(s) > n)
+        heads = sorted((h for h, n in begun.items() if n >= max(HEAD_SHARE * len(strings), 4)), key=len, reverse=True)
+        found = cls(heads, [])
+        found.automaton = infer_automaton([found.spell(s) for s in strings])
+        return found
+
+    def spell(self, text: str) -> list[str]:
+        """The symbols of a string: its head as one, then the kind of each character."""
+        head = next((h for h in self.heads if text.startswith(h)), "")
+        return ([head] if head else []) + list(text[len(head) :].translate(CLASS_OF))
+
+    def likelihood(self, text: str) -> float:
+        """Mean log2 probability a character, the end included."""
+        total, at = 0.0, self.automaton[0]
+        for symbol in self.spell(text):
+            n, bits = at.went.get(symbol, 0), CLASS_BITS.get(symbol)
+            if at.went and bits is not None:  # a kind of character that was not seen here may be seen with more examples
+                total += log2((n + 0.5) / (at.passed + 0.5 * len(CLASSES))) - bits
+            else:
+                total += log2(n / at.passed if n else UNSEEN)
+            if at.went:
+                at = self.automaton[at.to[symbol if n else max(at.went, key=at.went.get)]]
+        return (total + log2(max(at.ended / max(at.passed, 1), UNSEEN))) / (len(text) + 1)
 
 
 @dataclass
 class Formats:
-    """Automata of credential formats, each with the least likelihood it accepts, and one of ordinary words."""
+    """Formats of credentials, each with the least likelihood it accepts, and that of ordinary words."""
 
-    known: list[tuple[list[State], float]]
-    ordinary: list[State] | None
+    known: list[tuple[Format, float]]
+    ordinary: Format | None
 
     def match(self, token: str) -> bool:
-        plain = likelihood(self.ordinary, token) if self.ordinary else log2(UNSEEN)
-        return any((score := likelihood(automaton, token)) >= least and score >= plain + MARGIN for automaton, least in self.known)
+        plain = self.ordinary.likelihood(token) if self.ordinary else log2(UNSEEN)
+        return any((score := known.likelihood(token)) >= least and score >= plain + MARGIN for known, least in self.known)
 
 
 def learn_formats(examples: dict[str, list[str]], words: list[str]) -> Formats:
@@ -151,11 +186,11 @@ def learn_formats(examples: dict[str, list[str]], words: list[str]) -> Formats:
         strings = sorted(set(examples[kind]))[:EXAMPLES]
         if len(strings) < 12:
             continue
-        automaton = infer_automaton([s for i, s in enumerate(strings) if i % 3])
-        scores = sorted(likelihood(automaton, s) for s in strings[::3])
-        known.append((automaton, scores[len(scores) // 20]))
+        learned = Format.learn([s for i, s in enumerate(strings) if i % 3])
+        scores = sorted(learned.likelihood(s) for s in strings[::3])
+        known.append((learned, scores[len(scores) // 20]))
     ordinary = sorted(set(words))[:: max(1, len(set(words)) // EXAMPLES)]
-    return Formats(known, infer_automaton(ordinary) if ordinary else None)
+    return Formats(known, Format.learn(ordinary) if ordinary else None)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -170,9 +205,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def _other_tokens(text: str, spans: list[tuple[int, int, int, int]]) -> Iterator[re.Match]:
-    """Long tokens that touch no span."""
+    """Long tokens that touch no span; both come in order."""
+    at, reach = 0, 0
     for m in TOKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end, _ in spans):
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= m.start():
             yield m
 
 
@@ -187,14 +226,15 @@ def fit_formats(docs: DataFrame) -> Formats:
 
     Of each kind, and of ordinary tokens, the :data:`EXAMPLES` distinct ones with
     the smallest hashes are taken. So a rare kind is learned however many
-    documents there are, and every run learns the same.
+    documents there are, and every run learns the same. Examples of more than
+    :data:`LONGEST_EXAMPLE` characters are left out.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         least: dict[str, set[tuple[int, str]]] = {kind: set() for kind in ("", *KINDS[:3])}
 
         def add(kind: str, value: str) -> None:
-            if len(value) <= 200:
+            if len(value) <= LONGEST_EXAMPLE:
                 least[kind].add((xxhash.xxh64_intdigest(value) >> 1, value))
                 if len(least[kind]) >= 10 * EXAMPLES:
                     least[kind] = set(sorted(least[kind])[:EXAMPLES])

@@ -2,12 +2,14 @@ import math
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stormlake.llm import packing
 from stormlake.llm.lm_scoring import score_texts
-from stormlake.llm.packing import best_fit, byte_level_encoding, pack
+from stormlake.llm.packing import best_fit, byte_level_encoding, pack, token_ids
 from stormlake.llm.piece_sampling import sample_pieces
 from stormlake.llm.quality_rules import judge
 from stormlake.llm.secret_scan import MASK, Formats, mask_secrets
@@ -41,6 +43,24 @@ def test_packing_places_every_token_once(odd):
     assert best_fit([6, 5, 4, 3], 9) == [[0, 3], [1, 2]]
 
 
+def test_very_long_white_space_has_the_ids_of_the_tokenizer_file():
+    path = tokenizer("byte_bpe_50k.json")
+    ours, theirs = byte_level_encoding(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for text in (" " * 1_000_000, "a" + "\n" * 700_001 + "b  c" + "\t " * 60_000, "\u3000" * 100_000 + "<|endoftext|>"):
+        assert token_ids(ours, text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_rests_that_fit_with_none_are_not_packed_again_and_again(monkeypatch):
+    calls = []
+    monkeypatch.setattr(packing, "BLOCK", 64)
+    monkeypatch.setattr(packing, "best_fit", lambda lengths, length: calls.append(len(lengths)) or best_fit(lengths, length))
+    encoding = byte_level_encoding(open(tokenizer("byte_bpe_50k.json"), encoding="utf-8").read())
+    docs = pd.DataFrame({"doc_id": range(3000), "text": " a" * 60})
+    packed = pd.concat(packing._pack(iter([docs]), encoding, 100, 0))
+    assert len(packed) == 3000 and packed["sequence_id"].nunique() == 3000
+    assert max(calls) <= 64 and sum(calls) <= 3 * 3000
+
+
 def test_sampled_pieces_decode_to_the_text_and_repeat(odd):
     first, again = (sample_pieces(odd, tokenizer("piece_bpe_32k.model")).orderBy("doc_id").collect() for _ in range(2))
     assert first == again and all(r["text"] == r["decoded"] for r in first)
