@@ -129,24 +129,27 @@ def infer_automaton(strings: list[list[str]], confidence: float = 0.05) -> list[
     return [State(states[s].passed, states[s].ended, states[s].went, {c: number[t] for c, t in states[s].to.items()}) for s in settled]
 
 
+def common_head(text: str, heads: list[str]) -> str:
+    """The longest of some beginnings that a string has, or none."""
+    return next((h for h in heads if text.startswith(h)), "")
+
+
 @dataclass
 class Format:
-    """What strings of a kind look like: beginnings kept letter by letter, and an automaton for how they go on."""
+    """What strings of a kind look like: a beginning kept letter by letter, and an automaton for how they go on."""
 
-    heads: list[str]
+    head: str
     automaton: list[State]
 
     @classmethod
-    def learn(cls, strings: list[str]) -> Format:
-        begun = Counter(s[:n] for s in strings for n in HEADS if len(s) > n)
-        heads = sorted((h for h, n in begun.items() if n >= max(HEAD_SHARE * len(strings), 4)), key=len, reverse=True)
-        found = cls(heads, [])
+    def learn(cls, strings: list[str], head: str = "") -> Format:
+        found = cls(head, [])
         found.automaton = infer_automaton([found.spell(s) for s in strings])
         return found
 
     def spell(self, text: str) -> list[str]:
         """The symbols of a string: its head as one, then the kind of each character."""
-        head = next((h for h in self.heads if text.startswith(h)), "")
+        head = self.head if text.startswith(self.head) else ""
         return ([head] if head else []) + list(text[len(head) :].translate(CLASS_OF))
 
     def likelihood(self, text: str) -> float:
@@ -176,19 +179,26 @@ class Formats:
 
 
 def learn_formats(examples: dict[str, list[str]], words: list[str]) -> Formats:
-    """One format for each kind of labelled credential; ``words`` are ordinary tokens.
+    """The formats of each kind of labelled credential; ``words`` are ordinary tokens.
 
-    Two thirds of a kind's examples build its automaton, and the least likely
-    twentieth of the others sets what it accepts. Kinds with few examples are left out.
+    A beginning that many examples of a kind share makes a format of its own. Two
+    thirds of a format's examples build its automaton, and the least likely
+    twentieth of the others sets what it accepts. Formats with few examples are left out.
     """
     known = []
     for kind in sorted(examples):
         strings = sorted(set(examples[kind]))[:EXAMPLES]
-        if len(strings) < 12:
-            continue
-        learned = Format.learn([s for i, s in enumerate(strings) if i % 3])
-        scores = sorted(learned.likelihood(s) for s in strings[::3])
-        known.append((learned, scores[len(scores) // 20]))
+        begun = Counter(s[:n] for s in strings for n in HEADS if len(s) > n)
+        heads = sorted((h for h, n in begun.items() if n >= HEAD_SHARE * len(strings)), key=len, reverse=True)
+        by_head: dict[str, list[str]] = {}
+        for s in strings:
+            by_head.setdefault(common_head(s, heads), []).append(s)
+        for head, alike in sorted(by_head.items()):
+            if len(alike) < 12:
+                continue
+            learned = Format.learn([s for i, s in enumerate(alike) if i % 3], head)
+            scores = sorted(learned.likelihood(s) for s in alike[::3])
+            known.append((learned, scores[len(scores) // 20]))
     ordinary = sorted(set(words))[:: max(1, len(set(words)) // EXAMPLES)]
     return Formats(known, Format.learn(ordinary) if ordinary else None)
 
