@@ -43,12 +43,18 @@ class VoteTable:
     def __contains__(self, key: str) -> bool:
         return len(self.rows([key])) > 0
 
+    def find(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is known, and its row if it is."""
+        if not len(self.hashes):
+            return np.zeros(len(keys), bool), np.zeros((len(keys), self.votes.shape[1]), np.float32)
+        wanted = np.array([xxhash.xxh64_intdigest(key, 42) for key in keys], np.uint64).view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return self.hashes[at] == wanted, self.votes[at]
+
     def rows(self, keys: list[str]) -> np.ndarray:
         """The rows of the known ones among ``keys``."""
-        wanted = np.array([xxhash.xxh64_intdigest(key, 42) for key in keys], np.uint64).view(np.int64)
-        at = np.searchsorted(self.hashes, wanted)
-        at[at == len(self.hashes)] = 0
-        return self.votes[at[self.hashes[at] == wanted]] if len(self.hashes) else self.votes
+        known, votes = self.find(keys)
+        return votes[known]
 
 
 @dataclass(frozen=True)
@@ -83,13 +89,16 @@ class Votes(dict):
         self.model = model
         self.table = np.zeros((REMEMBERED, len(model.languages)), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) == len(self.table):
-            raise OverflowError
-        at = self[word] = len(self)
-        known = self.model.words.rows([word])
-        self.table[at] = known[0] if len(known) else self.back_off(word)
-        return at
+    def learn(self, words: set[str]) -> None:
+        """Give places to words that have none yet; known ones are looked up together."""
+        new = [word for word in words if word not in self]
+        if len(self) + len(new) > len(self.table):  # start anew; there is room for all words of a part
+            self.clear()
+            new = list(words)
+        known, votes = self.model.words.find(new)
+        for word, is_known, row in zip(new, known.tolist(), votes):
+            at = self[word] = len(self)
+            self.table[at] = row if is_known else self.back_off(word)
 
     def back_off(self, word: str) -> np.ndarray | float:
         """The mean vote of the longest known n-grams of a word; none if not even a letter is known."""
@@ -104,11 +113,8 @@ class Votes(dict):
         votes = np.zeros(len(self.model.languages))
         for start in range(0, len(words), 50_000):
             part = words[start : start + 50_000]
-            try:
-                rows = list(map(self.__getitem__, part))
-            except OverflowError:  # start anew; a part never has more words than there is room for
-                self.clear()
-                rows = list(map(self.__getitem__, part))
+            self.learn(set(part))
+            rows = list(map(self.__getitem__, part))
             votes += self.table[rows].sum(axis=0, dtype=np.float64)
         return votes
 
