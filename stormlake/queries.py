@@ -7,6 +7,7 @@ it needs from the raw tables in that folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from stormlake.functions import cleaning as cl
 from stormlake.functions import technology as tech
 from stormlake.operators.dedup import distinct_with_copies
 from stormlake.operators.geo import filter_bbox, rescale
-from stormlake.plans import audits, batch, customers, ingest, marts, nightly, repairs, scoring, silver
+from stormlake.plans import audits, batch, call_quality, coverage, customers, ingest, marts, nightly, pseudonyms, repairs, scoring, silver
 from stormlake.plans.feeds import CALL_TESTS, CDR, FEEDS, NETWORK_LOGS, TOWERS
 from stormlake.plans.layers import SilverLayer
 from stormlake.session import scratch_path
@@ -24,6 +25,7 @@ from stormlake.sources.published import PublishedTable
 from stormlake.sources.tables import read_table
 from stormlake.streaming import events as ev
 from stormlake.streaming import logs, quality, streams
+from stormlake.streaming.spells import PoorSignalSpells
 from stormlake.streaming.store import EventStore
 
 # Batch horizon of the study and the first run of the quarter-hourly sync.
@@ -492,6 +494,13 @@ def stream_hourly_signal(spark: SparkSession, base: str) -> DataFrame:
     return store.read("hourly")
 
 
+def stream_poor_signal_spells(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every phone's spells of poor signal, followed on the live topic and corrected by late events."""
+    spells = PoorSignalSpells(spark, root or scratch_path(spark, "signal-spells"))
+    spells.follow(f"{base}/event_messages.parquet")
+    return spells.read()
+
+
 # ---------------------------------------------------------------- application logs
 
 
@@ -571,6 +580,31 @@ def tower_repair_priority(spark: SparkSession, base: str) -> DataFrame:
     return repairs.tower_repair_priority(layer.measurements, layer.towers)
 
 
+def tower_call_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Call drop rate per tower and day, with each call test placed where its phone was measured."""
+    layer = SilverLayer(spark, base)
+    return call_quality.tower_call_drops(layer.rows(CALL_TESTS), layer.rows(NETWORK_LOGS), layer.towers)
+
+
+def voice_score_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """How well a model trained on earlier days predicts each day's voice scores from radio conditions."""
+    return call_quality.voice_score_holdout(SilverLayer(spark, base).rows(CALL_TESTS))
+
+
+def lost_coverage_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Connected areas where the storm turned usable signal into poor signal, to place mobile masts."""
+    return coverage.lost_coverage_areas(SilverLayer(spark, base).rows(NETWORK_LOGS), ingest.STORM_DAY)
+
+
+PHONE_TABLES = ("cdr_extracts", "radio_logs", "call_tests", "event_messages", "landed_events", "app_log_lines")
+
+
+def pseudonymised_feeds(spark: SparkSession, base: str, out: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """Copies of all feeds for analysts, without phone numbers; a new secret is drawn if none is given."""
+    tables = {name: read_table(spark, base, name) for name in PHONE_TABLES}
+    return pseudonyms.write_pseudonymised(tables, out or scratch_path(spark, "pseudonymised"), secret or secrets.token_bytes(32))
+
+
 # ---------------------------------------------------------------- customers over time
 
 

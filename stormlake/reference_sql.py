@@ -635,6 +635,56 @@ def tower_repair_priority_sql() -> str:
     FROM towers LEFT JOIN totals ON tower_row_id = silver_row_id WHERE NOT status AND day IS NOT NULL"""
 
 
+def tower_call_drops_sql() -> str:
+    """Every call test beside all measurements of its phone on its day, of which the closest in time places it."""
+    return """SELECT day, mcc, net, area, cell, unit, count(*) AS tests, count(*) FILTER (NOT result) AS drops,
+               100.0 * count(*) FILTER (NOT result) / count(*) AS drop_rate_pct, avg(distance_from_site_m) FILTER (NOT result) AS avg_critical_handover_dist_m
+           FROM (SELECT CAST(c.date_of_test AS DATE) AS day, c.result, c.distance_from_site_m, l.silver_row_id
+                 FROM silver_calls c LEFT JOIN silver_logs l
+                   ON l.phone_number = c.phone_number AND CAST(l.timestamp_log AS DATE) = CAST(c.date_of_test AS DATE)
+                 QUALIFY row_number() OVER (PARTITION BY c.silver_row_id
+                   ORDER BY abs(epoch_us(l.timestamp_log) - epoch_us(c.date_of_test)) NULLS LAST, l.silver_row_id) = 1) t
+           LEFT JOIN nearest USING (silver_row_id) GROUP BY ALL"""
+
+
+def lost_coverage_areas_sql() -> str:
+    """Lost cells, each with all cells that it can reach step by step."""
+    return """WITH RECURSIVE located AS (
+               SELECT CAST(floor(100 * latitude) AS INTEGER) AS cell_lat, CAST(floor(100 * longitude) AS INTEGER) AS cell_lon,
+                   rsrp, phone_number, timestamp_log >= TIMESTAMP '2026-01-28' AS since
+               FROM silver_logs WHERE rsrp IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+           lost AS (
+               SELECT cell_lat, cell_lon, avg(rsrp) FILTER (NOT since) AS rsrp_before, avg(rsrp) FILTER (since) AS rsrp_after
+               FROM located GROUP BY ALL HAVING rsrp_before >= -110 AND rsrp_after < -110),
+           reached AS (
+               SELECT cell_lat, cell_lon, cell_lat AS area_lat, cell_lon AS area_lon FROM lost
+               UNION
+               SELECT r.cell_lat, r.cell_lon, n.cell_lat, n.cell_lon FROM reached r
+               JOIN lost n ON abs(n.cell_lat - r.area_lat) + abs(n.cell_lon - r.area_lon) = 1),
+           areas AS (
+               SELECT cell_lat, cell_lon, area_lat, area_lon, count(*) OVER (PARTITION BY cell_lat, cell_lon) AS area_cells FROM reached
+               QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY area_lat, area_lon) = 1),
+           phones AS (
+               SELECT area_lat, area_lon, count(DISTINCT phone_number) AS area_phones
+               FROM areas JOIN located USING (cell_lat, cell_lon) WHERE since GROUP BY ALL)
+           SELECT cell_lat, cell_lon, rsrp_before, rsrp_after, area_lat, area_lon, area_cells, area_phones
+           FROM lost JOIN areas USING (cell_lat, cell_lon) JOIN phones USING (area_lat, area_lon)"""
+
+
+def first_messages_cte() -> str:
+    return """SELECT *, event_time AS event_time_raw, publish_time AS ingestion_timestamp FROM decoded WHERE event_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1"""
+
+
+def poor_signal_spells_sql() -> str:
+    """Spells over the whole topic at once: a poor event belongs to the spell that began after the last usable one."""
+    return """SELECT phone_number, arg_min(event_id, place) AS first_event_id, min(event_time) AS start_time, max(event_time) AS last_poor_time,
+               count(*) AS events, min(rsrp) AS min_rsrp, CASE WHEN count(next_time) = count(*) THEN max(next_time) END AS end_time
+           FROM (SELECT *, row_number() OVER w AS place, lead(event_time) OVER w AS next_time, count(*) FILTER (rsrp >= -110) OVER w AS spell
+                 FROM clean WINDOW w AS (PARTITION BY phone_number ORDER BY event_time, event_id))
+           WHERE rsrp < -110 GROUP BY phone_number, spell"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement over the landed tables."""
     marts = _mart_ctes()
@@ -716,6 +766,13 @@ def reference_sql() -> dict[str, str]:
                FROM (SELECT CAST(timestamp_log AS DATE) AS log_day, count(*) AS n FROM silver_logs GROUP BY ALL) l
                LEFT JOIN (SELECT log_day, count(*) AS n FROM facts GROUP BY ALL) f USING (log_day)""",
         ),
+        "stream_poor_signal_spells": over(
+            {"decoded": decoded_cte(), "first_messages": first_messages_cte(), "clean": clean_cte("first_messages")}, poor_signal_spells_sql()
+        ),
+        "tower_call_drops": over(
+            {**_silver_ctes("silver_calls", "silver_logs", "silver_towers"), "latest_towers": latest_towers_cte(), "nearest": nearest_cte()}, tower_call_drops_sql()
+        ),
+        "lost_coverage_areas": over(_silver_ctes("silver_logs"), f"SELECT * FROM ({lost_coverage_areas_sql()})"),
         "tower_outage_spans": over({**_silver_ctes("silver_towers"), **tower_outage_ctes()}, tower_outage_spans_sql()),
         "extract_country_cells": "SELECT * FROM (" + extract_cells_cte() + ") c WHERE mcc = 268",
         "cells_to_daily_snapshots": (

@@ -114,12 +114,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     marks payloads that are a valid JSON object. Anything else decodes to
     nine nulls.
     """
-    # the parser stops after the first value, so a field behind the payload shows that nothing else follows it
+    # the parser stops after the first value, so a field behind the payload shows that nothing else follows it,
+    # and the number of fields that the payload is not followed by fields of its own
     framed = F.concat(F.lit('{"message":'), "payload", F.lit(',"complete":true}'))
     schema = T.StructType([T.StructField("message", PAYLOAD_SCHEMA), T.StructField("complete", T.BooleanType()), T.StructField("_corrupt", T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     m = messages.withColumn("_p", F.from_json(framed, schema, options))
-    ok = F.col("_p.message").isNotNull() & F.col("_p.complete") & F.col("_p._corrupt").isNull()
+    ok = F.col("_p.message").isNotNull() & F.col("_p.complete") & F.col("_p._corrupt").isNull() & (F.size(F.json_object_keys(framed)) == 2)
     cols = {f: F.when(ok, F.col(f"_p.message.{f}")) for f in TEXT_FIELDS}
     cols.update({f: F.when(ok, _number(F.col(f"_p.message.{f}"))) for f in NUMBER_FIELDS})
     return m.select(

@@ -64,7 +64,7 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,7 +82,7 @@ def stream_land(spark: SparkSession, source: str, store: EventStore, max_files:
         store.append("bronze", new)
 
     stream = table_stream(spark, MESSAGE_SCHEMA, source, max_files)
-    _run(stream.writeStream.foreachBatch(land_batch), os.path.join(store.root, "_checkpoints", "landing"))
+    run_available(stream.writeStream.foreachBatch(land_batch), os.path.join(store.root, "_checkpoints", "landing"))
 
 
 def stream_clean(spark: SparkSession, store: EventStore) -> None:
@@ -93,7 +93,7 @@ def stream_clean(spark: SparkSession, store: EventStore) -> None:
         store.append("clean", ev.new_rows(cleaned, store.read("clean")))
 
     stream = spark.readStream.schema(ev.BRONZE_SCHEMA).parquet(store.path("bronze"))
-    _run(stream.writeStream.foreachBatch(clean_batch), os.path.join(store.root, "_checkpoints", "cleansing"))
+    run_available(stream.writeStream.foreachBatch(clean_batch), os.path.join(store.root, "_checkpoints", "cleansing"))
 
 
 def stream_hourly(spark: SparkSession, store: EventStore, lateness: str = "7 days") -> None:
@@ -118,7 +118,7 @@ def stream_hourly(spark: SparkSession, store: EventStore, lateness: str = "7 day
         kept = same_days.join(updated.select("bucket_hour", "network_type"), ["bucket_hour", "network_type"], "left_anti")
         store.replace_days(kept.unionByName(updated.select(*ev.HOURLY_COLUMNS)))
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(store.root, "_checkpoints", "hourly"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(store.root, "_checkpoints", "hourly"))
 
 
 def stream_event_rate(spark: SparkSession, source: str, out: str, lateness: str = "10 minutes") -> DataFrame:
@@ -142,7 +142,7 @@ def stream_event_rate(spark: SparkSession, source: str, out: str, lateness: str
         kept = old.join(batch.select("window_start"), "window_start", "left_anti")
         pin(kept.unionByName(batch)).write.mode("overwrite").parquet(table)
 
-    _run(windows.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(out, "_checkpoints", "rate"))
+    run_available(windows.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(out, "_checkpoints", "rate"))
     if not EventStore(spark, out).exists("rate"):
         return spark.createDataFrame([], RATE_SCHEMA).withColumn("events_per_second", F.lit(None).cast("double"))
     return spark.read.schema(RATE_SCHEMA).parquet(table).withColumn("events_per_second", F.col("events") / F.lit(60.0))

@@ -157,7 +157,7 @@ def test_only_whole_valid_objects_decode(spark):
     # made-up topic messages
     t = dt.datetime(2026, 2, 1, tzinfo=UTC)
     good = ["\n " + payload(0), payload(1) + " \n"]
-    bad = ["{'event_id': 'EVT_2'}", payload(3) + " more", payload(4) + payload(5), '{"event_id": "EVT_6", "rsrp": NaN}', "null", "7", ""]
+    bad = ["{'event_id': 'EVT_2'}", payload(3) + " more", payload(4) + payload(5), '{"event_id": "EVT_6", "rsrp": NaN}', "null", "7", "", payload(10) + ',"k":{"a":1}']
     df = ev.decode_messages(messages(spark, [(i, 0, t, p) for i, p in enumerate(good + bad)]))
     assert {r.msg_offset for r in df.where("_decodable").collect()} == {0, 1}
     assert df.where("event_id is not null").count() == 2
