@@ -29,7 +29,7 @@ def tower_repair_priority(logs: DataFrame, towers: DataFrame) -> DataFrame:
     served = attached.join(F.broadcast(working.select(F.explode("days").alias("day")).distinct()), "day", "left_semi")
     totals = attached.groupBy("tower_row_id").agg(F.count_distinct("phone_number").alias("affected_phones"), F.count("*").alias("measurements"))
     if not served.isEmpty():
-        reached = nearest(served, working, "silver_row_id", [], carry=("day", "tower_row_id"), usable=("days", F.array_contains("days", F.col("day"))))
+        reached = nearest(served, working, "silver_row_id", [], carry=("day", "tower_row_id"), usable=("days", lambda days: F.array_contains(days, F.col("day"))))
         totals = totals.join(reached.groupBy("tower_row_id").agg(exact_mean(F.col("distance_m")).alias("fallback_distance_m")), "tower_row_id", "left")
     else:
         totals = totals.withColumn("fallback_distance_m", F.lit(None).cast("double"))

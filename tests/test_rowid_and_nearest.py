@@ -1,6 +1,7 @@
 """Gap-free ids and exact nearest-site attribution."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from stormlake.operators.geo import nearest, nearest_brute_force
 from stormlake.operators.rowid import sort_key, with_row_id
 from stormlake.plans import marts
 from stormlake.plans.layers import SilverLayer
+from stormlake.session import pin
 
 KEY = ["mcc", "net", "area", "cell", "unit"]
 
@@ -64,3 +66,16 @@ def test_grid_attribution_equals_brute_force_on_landed_data(spark, data_dir, sca
     brute = nearest_brute_force(layer.logs, latest, "silver_row_id", KEY).select("silver_row_id", *KEY)
     assert grid.count() == layer.logs.count()
     assert grid.exceptAll(brute).count() == 0 and brute.exceptAll(grid).count() == 0
+
+
+def test_a_single_site_is_nearest_to_all_points(spark):
+    s = sites(spark, [(268, 1, 10, 7, None, 39.70, -8.80)])
+    p = spark.createDataFrame([(1, 39.71, -8.80), (2, -39.71, 100.0)], "pid long, latitude double, longitude double")
+    assert sorted((r.pid, r.cell) for r in nearest(p, s, "pid", KEY).collect()) == [(1, 7), (2, 7)]
+
+
+def test_pinned_rows_are_stored_compactly(spark):
+    wide = spark.range(200_000).select(*[(F.col("id") % 3).alias(f"c{i}") for i in range(10)])
+    pinned = pin(wide)
+    assert pinned.count() == 200_000
+    assert sum(os.path.getsize(f.removeprefix("file:")) for f in pinned.inputFiles()) < 1_000_000 and pinned.inputFiles()
