@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stormlake.plans.marts import broadcast_if_small
 from stormlake.session import path_exists, pin
 from stormlake.streaming import events as ev
-from stormlake.streaming.streams import MESSAGE_SCHEMA, run_available, table_stream
+from stormlake.streaming.streams import BATCH_BYTES, MESSAGE_SCHEMA, run_available, table_stream
 
 #: The first message of every event; those of invalid events have no phone. ``day`` counts from 1970.
 EVENTS = "event_id string, phone_number string, event_time timestamp, rsrp double, batch bigint, day int"
@@ -75,7 +75,7 @@ class PoorSignalSpells:
     def _follow(self, batch: DataFrame, batch_id: int) -> None:
         first = Window.partitionBy("event_id").orderBy("msg_offset")
         decoded = ev.decode_messages(batch).where("event_id is not null")
-        messages = decoded.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").withColumnRenamed("event_time", "event_time_raw")
+        messages = pin(decoded.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("payload", "_rank").withColumnRenamed("event_time", "event_time_raw"))
         seen = _read(self.spark, self._path("events"), EVENTS).where(F.col("batch") < batch_id)
         new = pin(ev.new_rows(messages, seen))
         valid = ev.cleanse(ev.stamp_landing(new, F.col("publish_time"), F.lit(str(batch_id)))).select("event_id", "phone_number", "event_time", "rsrp")
@@ -86,9 +86,9 @@ class PoorSignalSpells:
         touched = known.where(F.col("batch") == batch_id).select(*OF_DAY).distinct()
         runs_by_day(known.join(broadcast_if_small(touched), OF_DAY, "left_semi")).write.mode("overwrite").parquet(self._path("runs", f"batch={batch_id}"))
 
-    def follow(self, source: str, max_files: int = 1) -> None:
+    def follow(self, source: str, max_bytes: int = BATCH_BYTES) -> None:
         """Take in all messages that have arrived at ``source``, in the order of their offsets, since the last call."""
-        stream = table_stream(self.spark, MESSAGE_SCHEMA, source, max_files)
+        stream = table_stream(self.spark, MESSAGE_SCHEMA, source, max_bytes)
         run_available(stream.writeStream.foreachBatch(self._follow), self._path("_checkpoints"))
 
     def read(self) -> DataFrame:

@@ -21,6 +21,8 @@ from stormlake.streaming import events as ev
 from stormlake.streaming.logs import counted_event_lines
 from stormlake.streaming.store import EventStore
 
+#: Messages that a micro-batch takes in. Each batch looks up its ids in all that came before, so small files are taken together.
+BATCH_BYTES = 512 << 20
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),
@@ -46,11 +48,14 @@ RATE_SCHEMA = T.StructType(
 )
 
 
-def table_stream(spark: SparkSession, schema: T.StructType, path: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over a table path; a single file is read through its folder with a name filter."""
+def table_stream(spark: SparkSession, schema: T.StructType, path: str, max_bytes: int | None = None) -> DataFrame:
+    """A file stream over a table path; a single file is read through its folder with a name filter.
+
+    A micro-batch takes in as many files as have ``max_bytes`` together, and at least one.
+    """
     reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if path.endswith(".parquet") and not path_is_dir(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -71,17 +76,16 @@ def run_available(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def stream_land(spark: SparkSession, source: str, store: EventStore, max_files: int = 1) -> None:
+def stream_land(spark: SparkSession, source: str, store: EventStore, max_bytes: int = BATCH_BYTES) -> None:
     """Land the topic folder into bronze, one insert-only merge per micro-batch."""
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ev.decode_messages(batch)
-        candidates = ev.dedup_landing_batch(decoded)
+        candidates = pin(ev.dedup_landing_batch(ev.decode_messages(batch)))
         bronze = store.read("bronze")
         new = ev.stamp_landing(ev.new_rows(candidates, bronze), F.current_timestamp(), F.lit(str(batch_id)))
         store.append("bronze", new)
 
-    stream = table_stream(spark, MESSAGE_SCHEMA, source, max_files)
+    stream = table_stream(spark, MESSAGE_SCHEMA, source, max_bytes)
     run_available(stream.writeStream.foreachBatch(land_batch), os.path.join(store.root, "_checkpoints", "landing"))
 
 
@@ -89,7 +93,7 @@ def stream_clean(spark: SparkSession, store: EventStore) -> None:
     """Cleanse the bronze folder as it grows into the clean table, insert-only by event id."""
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = ev.cleanse(batch)
+        cleaned = pin(ev.cleanse(batch))
         store.append("clean", ev.new_rows(cleaned, store.read("clean")))
 
     stream = spark.readStream.schema(ev.BRONZE_SCHEMA).parquet(store.path("bronze"))

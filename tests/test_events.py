@@ -146,6 +146,14 @@ def test_streams_land_each_id_once_and_restart_adds_nothing(spark, data_dir):
     assert total == store.read("clean").count()
 
 
+def test_a_stream_takes_small_files_together(spark, data_dir, tmp_path):
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/event_messages.parquet")
+    messages.repartition(3).write.parquet(str(tmp_path / "event_messages.parquet"))
+    store = EventStore(spark, str(tmp_path / "store"))
+    streams.stream_land(spark, str(tmp_path / "event_messages.parquet"), store)
+    assert store.read("bronze").select("ingest_batch_id").distinct().count() == 1
+
+
 def test_stream_event_rate_matches_batch(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     s = Q.stream_event_rate(spark, base)
