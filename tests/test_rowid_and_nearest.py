@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,18 @@ def test_grid_attribution_equals_brute_force_on_landed_data(spark, data_dir, sca
     assert grid.exceptAll(brute).count() == 0 and brute.exceptAll(grid).count() == 0
 
 
+def test_points_between_dense_groups_of_sites_find_the_closest_that_is_usable(spark):
+    # made-up towns full of towers around empty land; towers work on even or on odd days
+    rng = random.Random(3)
+    towns = [(39.5, -9.0), (39.5, -8.6), (39.9, -9.0), (39.9, -8.6), (39.72, -8.6)]
+    rows = [(i, lat + rng.gauss(0, 0.004), lon + rng.gauss(0, 0.004), i % 2) for i in range(200) for lat, lon in towns]
+    s = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(rows)], "cell int, lat double, lon double, odd int")
+    pts = spark.createDataFrame([(i, rng.uniform(39.4, 40.0), rng.uniform(-9.1, -8.5), i // 2 % 2) for i in range(400)], "pid long, latitude double, longitude double, day int")
+    how = {"carry": ("day",), "usable": ("odd", lambda odd: odd == F.col("day"))}
+    grid, brute = (sorted((r.pid, r.cell) for r in f(pts, s, "pid", ["cell"], **how).collect()) for f in (nearest, nearest_brute_force))
+    assert grid == brute and len(grid) == 400
+
+
 def test_a_single_site_is_nearest_to_all_points(spark):
     s = sites(spark, [(268, 1, 10, 7, None, 39.70, -8.80)])
     p = spark.createDataFrame([(1, 39.71, -8.80), (2, -39.71, 100.0)], "pid long, latitude double, longitude double")
