@@ -26,6 +26,16 @@ def test_broken_numbers_are_destroyed_and_missing_ones_are_not(spark):
     assert got[4:] == [(None, False)] * 6
 
 
+def test_what_stands_around_a_number_or_within_it(spark):
+    texts = ["dBm -95", " +7 m", "5.", ".5x", "1e5", "1E+2 ", "1e5 m", "5e", "1 2", "- 3", "12\u0085", "1\n", "5-", "+-5", "1.2.3", "\x0112"]
+    letters = [-95.0, 7.0, 5.0, 0.5, 100000.0, 100.0, 15.0, 5.0, 12.0, -3.0, None, 1.0, None, None, None, None]
+    others = [-95.0, 7.0, 5.0, 0.5, 100000.0, 100.0, 15.0, 5.0, 12.0, -3.0, 12.0, 1.0, None, -5.0, None, 12.0]
+    for strip, expected in ((cl.STRIP_LETTERS, letters), (cl.STRIP_NON_NUMERIC, others)):
+        value, lost = cl.parse_number(F.col("v"), strip)
+        got = [tuple(r) for r in one_col(spark, texts).select(value, lost).collect()]
+        assert got == [(v, v is None) for v in expected]
+
+
 def test_speed_rule_keeps_only_digits_dot_and_minus(spark):
     df = one_col(spark, ["36 km/h", "36.5 km/h"])
     v_speed, _ = cl.parse_number(F.col("v"), cl.STRIP_NON_NUMERIC)
